@@ -84,25 +84,3 @@ def silver_table(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> Da
     """
     survivors = latest_versions(bronze, ["run_id", "_key"], contract).drop("_key")
     return type_survivors(survivors, contract)
-
-
-def current_silver(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
-    """Merge all runs into one current row per non-empty payload key.
-
-    Versions order by ``(run start, run_id, source_ref, ingest_seq,
-    raw_payload)``; run start is the run's earliest parsed ingest time, with
-    runs that have none ordered first (they lose to any timed run).
-    """
-    from brewlake.functions.time import parse_utc_timestamp
-
-    starts = bronze.groupBy("run_id").agg(
-        F.min(parse_utc_timestamp("ingested_at_utc")).alias("_run_start")
-    )
-    keyed = bronze.join(starts, "run_id")
-    survivors = latest_versions(
-        keyed.where(payload_key(contract).isNotNull() & (payload_key(contract) != "")),
-        ["_key"],
-        contract,
-        order_prefix=(F.col("_run_start").alias("run_start"),),
-    )
-    return type_survivors(survivors.drop("_key", "run_start"), contract)
