@@ -259,3 +259,17 @@ def scan_paged_rest(spark: SparkSession, root: str) -> DataFrame:
 
 def source_fallback(spark: SparkSession, root: str) -> DataFrame:
     return paged.source_fallback(_t(spark, root, "source_pages"))
+
+
+# ---- approximate baselines ---------------------------------------------------
+
+def approx_distinct_breweries_by_location(spark: SparkSession, root: str) -> DataFrame:
+    from brewlake.operators.approx import approx_distinct_by_location
+
+    return approx_distinct_by_location(_t(spark, root, "bronze_records"))
+
+
+def approx_volume_quantiles_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    from brewlake.operators.approx import approx_volume_quantiles
+
+    return approx_volume_quantiles(_t(spark, root, "execution_events"))

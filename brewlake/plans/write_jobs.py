@@ -103,3 +103,55 @@ __all__ = [
     "land_bronze", "run_from_file", "run_from_api", "replay_silver", "replay_gold", "replay_ops",
     "backfill_missing_landings", "silver_current_upsert", "scan_csv_ops", "load_serving_tables", "storage",
 ]
+
+
+# ---- streams over the stored tables ------------------------------------------
+# The stored table is read as a file stream: every Parquet file of the table is
+# a unit of arrival, and a stream restarted on the same checkpoint resumes.
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = job_root(spark, name)
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def stream_bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Current silver kept up to date from the bronze stream."""
+    from brewlake.streaming.bronze_stream import stream_bronze_to_silver as run
+
+    state, ckpt = _stream_paths(spark, "stream_silver")
+    store = run(spark, root, state, ckpt, source_options={"pathGlobFilter": "bronze_records.parquet"})
+    return store.current()
+
+
+def stream_gold_counts_current(spark: SparkSession, root: str) -> DataFrame:
+    """Gold counts of the current silver fed by the bronze stream."""
+    from brewlake.streaming.bronze_stream import stored_counts
+    from brewlake.streaming.bronze_stream import stream_bronze_to_silver as run
+
+    state, ckpt = _stream_paths(spark, "stream_gold")
+    store = run(spark, root, state, ckpt, with_counts=True, source_options={"pathGlobFilter": "bronze_records.parquet"})
+    return stored_counts(store)
+
+
+def stream_ops_history(spark: SparkSession, root: str) -> DataFrame:
+    """Current event per run folded from the event stream."""
+    from brewlake.streaming.ops_stream import stream_ops_history as run
+
+    state, ckpt = _stream_paths(spark, "stream_ops")
+    return run(spark, root, state, ckpt, source_options={"pathGlobFilter": "execution_events.parquet"}).current()
+
+
+def stream_run_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Failure and volume-drop alerts settled over the event stream."""
+    from brewlake.streaming.ops_stream import stream_ops_history as run
+
+    state, ckpt = _stream_paths(spark, "stream_alerts")
+    return run(spark, root, state, ckpt, source_options={"pathGlobFilter": "execution_events.parquet"}).alerts()
+
+
+def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered records of settled API runs from the page stream."""
+    from brewlake.streaming.pages_stream import stream_page_ingest as run
+
+    state, ckpt = _stream_paths(spark, "stream_pages")
+    return run(spark, root, state, ckpt, source_options={"pathGlobFilter": "source_pages.parquet"}).records()
