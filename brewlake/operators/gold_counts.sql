@@ -2,7 +2,7 @@
 -- stamped with the fixed clock 2024-06-01T00:00:00Z.
 WITH parsed AS (
   SELECT *,
-         CASE WHEN json_valid(raw_payload) AND json_type(raw_payload::JSON) = 'OBJECT'
+         CASE WHEN CASE WHEN json_valid(raw_payload) THEN json_type(raw_payload) = 'OBJECT' END
               THEN raw_payload::JSON END AS j
   FROM bronze_records
 ), silver AS (
