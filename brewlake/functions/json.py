@@ -1,6 +1,6 @@
 """JSON handling on Spark's VARIANT type.
 
-Payloads and page bodies are parsed once into VARIANT values; fields are then
+Payloads and page bodies are parsed once into VARIANT columns; fields are then
 read with ``try_variant_get``.  VARIANT keeps JSON numbers as exact decimals
 (so an id ``12345`` or a coordinate ``-24.2732534`` keeps its digits when read
 as text), keys are matched case-sensitively, and ``to_json`` of a VARIANT writes
@@ -9,43 +9,62 @@ keys sorted at every depth with nulls kept.
 Spark's JSON parsers accept trailing text after a value (``{"a": 1} xyz``).
 To recognise exactly one JSON value, the text is wrapped in ``[`` ``]`` before
 parsing: a lone value then parses to a one-element array, while trailing
-garbage, a second value or truncation makes the wrapped text invalid.
+garbage, a second value or truncation makes the wrapped text invalid or
+longer.  A valid single value is an object exactly when its first non-blank
+character is ``{`` (an array: ``[``), which avoids inspecting the parsed value.
+
+Parsing is the expensive step, so the helpers that parse add a column in a
+projection of their own; Spark does not inline a costly expression that is
+referenced several times, so every later field read reuses the one parse.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_OBJECT_START = r"^[ \t\r\n]*\{"
+_ARRAY_START = r"^[ \t\r\n]*\["
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_single_value(text) -> Column:
-    """VARIANT of the one JSON value held by ``text``; null when the text is not
-    exactly one valid JSON value (white space around it is allowed)."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    one = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+def _with_single(df: DataFrame, text: str, out: str, start_pattern: str | None) -> DataFrame:
+    """Add ``out``: the VARIANT of the one JSON value in column ``text`` (when
+    it starts as ``start_pattern`` requires), else null.  The wrapped parse is
+    its own column, referenced twice, so it runs once per row."""
+    wrapped = out + "__wrapped"
+    df = df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))))
+    single = F.try_variant_get(F.col(wrapped), "$[1]", "variant").isNull()
+    if start_pattern is not None:
+        single = single & F.col(text).rlike(start_pattern)
+    value = F.when(single, F.try_variant_get(F.col(wrapped), "$[0]", "variant"))
+    return df.withColumn(out, value).drop(wrapped)
 
 
-def variant_kind(v) -> Column:
-    """Upper-case type name of a VARIANT value (OBJECT, ARRAY, STRING, VOID, ...)."""
-    return F.regexp_extract(F.schema_of_variant(_col(v)), r"^([A-Z_]+)", 1)
+def with_json_value(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the VARIANT of the one JSON value in ``text``, null when the
+    text is not exactly one valid JSON value (white space around it allowed)."""
+    return _with_single(df, text, out, None)
+
 
+def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the VARIANT of ``text`` when it is exactly one JSON object."""
+    return _with_single(df, text, out, _OBJECT_START)
 
-def parse_json_object(text) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON object, else null."""
-    v = parse_single_value(text)
-    return F.when(variant_kind(v) == "OBJECT", v)
 
+def with_json_array(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: ``array<variant>`` of the elements when ``text`` is exactly
+    one JSON array, else null."""
+    df = _with_single(df, text, out, _ARRAY_START)
+    return df.withColumn(out, F.try_variant_get(F.col(out), "$", "array<variant>"))
 
-def parse_json_array(text) -> Column:
-    """``array<variant>`` of the elements when ``text`` is exactly one JSON array,
-    else null."""
-    v = parse_single_value(text)
-    return F.when(variant_kind(v) == "ARRAY", F.try_variant_get(v, "$", "array<variant>"))
+
+def variant_kind(v) -> Column:
+    """Upper-case type name of a small VARIANT value (OBJECT, STRING, VOID, ...)."""
+    return F.regexp_extract(F.schema_of_variant(_col(v)), r"^([A-Z_]+)", 1)
 
 
 def _path(name: str) -> str:
@@ -53,21 +72,20 @@ def _path(name: str) -> str:
 
 
 def field_text(obj, name: str) -> Column:
-    """A top-level field as text: strings as they are, numbers with their digits,
-    booleans as ``true``/``false``, objects and arrays as JSON; absent or JSON
-    null gives null; a non-object gives null."""
-    obj = _col(obj)
-    is_object = variant_kind(obj) == "OBJECT"
-    return F.when(is_object, F.try_variant_get(obj, _path(name), "string"))
+    """A top-level field of a parsed object as text: strings as they are,
+    numbers with their digits, booleans as ``true``/``false``, objects and
+    arrays as JSON; absent or JSON null gives null."""
+    return F.try_variant_get(_col(obj), _path(name), "string")
 
 
-def field_variant(obj, name: str) -> Column:
-    return F.try_variant_get(_col(obj), _path(name), "variant")
+def element_key(element, key: str = "id") -> Column:
+    """An element's key as text; ``""`` when absent, null or when the element
+    is not an object (a key path finds nothing in other values)."""
+    return F.coalesce(field_text(element, key), F.lit(""))
 
 
 def record_key(element, key: str = "id") -> Column:
-    """The element's key as text; ``""`` when absent, null or not an object."""
-    return F.coalesce(field_text(element, key), F.lit(""))
+    return element_key(element, key)
 
 
 def canonical_json(v) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, DatasetContract
-from brewlake.functions.json import field_text, parse_json_object
+from brewlake.functions.json import field_text, with_json_object
 from brewlake.operators.ops import current_events
 
 # HyperLogLog++ relative standard deviation: 1%, so a 5% error bound sits
@@ -24,7 +24,8 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_by_location(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
     """Estimated distinct non-empty payload ids per (country, state) over all
     landed rows; null locations become the contract default."""
-    obj = parse_json_object(F.col("raw_payload"))
+    parsed = with_json_object(bronze.select("raw_payload"), "raw_payload", "_obj")
+    obj = F.col("_obj")
     key = field_text(obj, contract.source_key)
     cols = []
     for name in ("country", "state_province"):
@@ -32,7 +33,7 @@ def approx_distinct_by_location(bronze: DataFrame, contract: DatasetContract = B
         if name in contract.defaults:
             c = F.coalesce(c, F.lit(contract.defaults[name]))
         cols.append(c.alias(name))
-    rows = bronze.select(key.alias("_key"), *cols).where(F.col("_key").isNotNull() & (F.col("_key") != ""))
+    rows = parsed.select(key.alias("_key"), *cols).where(F.col("_key").isNotNull() & (F.col("_key") != ""))
     return rows.groupBy("country", "state_province").agg(
         F.approx_count_distinct("_key", rsd=DISTINCT_RSD).cast("double").alias("breweries")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, CRITICAL_CHECKS, DatasetContract
-from brewlake.functions.json import field_text, parse_json_object
+from brewlake.functions.json import field_text, with_json_object
 from brewlake.functions.time import timestamp_literal
 
 DUPLICATE_FOUND = "Duplicate record_id values found in bronze."
@@ -23,8 +23,9 @@ GATE_PREFIX = "Critical quality checks failed: "
 
 
 def _gap_columns(contract: DatasetContract) -> list[Column]:
-    """One 0/1 column per required field: absent, JSON null or ''."""
-    obj = parse_json_object(F.col("raw_payload"))
+    """One 0/1 column per required field: absent, JSON null or '' (reads the
+    parsed payload column ``_obj``)."""
+    obj = F.col("_obj")
     out = []
     for name in contract.required_fields:
         value = field_text(obj, contract.source_field(name))
@@ -39,7 +40,8 @@ def per_run_key_stats(bronze: DataFrame, contract: DatasetContract = BREWERIES)
     per run."""
     gaps = [f"_gap_{n}" for n in contract.required_fields]
     per_key = (
-        bronze.select("run_id", "record_id", *_gap_columns(contract))
+        with_json_object(bronze.select("run_id", "record_id", "raw_payload"), "raw_payload", "_obj")
+        .select("run_id", "record_id", *_gap_columns(contract))
         .groupBy("run_id", "record_id")
         .agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(g).alias(g) for g in gaps])
     )
@@ -151,7 +153,8 @@ def quality_gate_verdict(quality: DataFrame, critical=CRITICAL_CHECKS) -> DataFr
 
 def malformed_payloads(bronze: DataFrame) -> DataFrame:
     """Bronze rows whose payload is not exactly one JSON object."""
-    return bronze.where(parse_json_object(F.col("raw_payload")).isNull()).select(
+    parsed = with_json_object(bronze, "raw_payload", "_obj")
+    return parsed.where(F.col("_obj").isNull()).select(
         "run_id", "landing_date", "source_ref", "ingest_seq", "record_id",
         F.length("raw_payload").cast("bigint").alias("payload_length"),
     )
@@ -162,9 +165,9 @@ def payload_field_profile(bronze: DataFrame, known_fields=BREWERIES.payload_fiel
     where it is JSON null, rows where it is not text, and whether it is known."""
     from brewlake.functions.json import variant_kind
 
-    obj = parse_json_object(F.col("raw_payload"))
-    fields = F.try_variant_get(obj, "$", "map<string,variant>")
-    exploded = bronze.select("landing_date", F.explode(fields).alias("field", "value"))
+    parsed = with_json_object(bronze.select("landing_date", "raw_payload"), "raw_payload", "_obj")
+    fields = F.try_variant_get(F.col("_obj"), "$", "map<string,variant>")
+    exploded = parsed.select("landing_date", F.explode(fields).alias("field", "value"))
     kind = variant_kind(F.col("value"))
     return exploded.groupBy("landing_date", "field").agg(
         F.count(F.lit(1)).alias("present_rows"),
@@ -227,8 +230,10 @@ def coordinate_cast_failures(bronze: DataFrame, contract: DatasetContract = BREW
     unparseable, or parsed but out of range, judged on the survivor's payload."""
     from brewlake.operators.silver import DECIMAL_NUMBER, latest_versions
 
-    survivors = latest_versions(bronze, ["run_id", "_key"], contract).drop("_key")
-    obj = parse_json_object(F.col("raw_payload"))
+    survivors = with_json_object(
+        latest_versions(bronze, ["run_id", "_key"], contract).drop("_key"), "raw_payload", "_obj"
+    )
+    obj = F.col("_obj")
     lon, lat = field_text(obj, "longitude"), field_text(obj, "latitude")
     lon_ok, lat_ok = lon.rlike(DECIMAL_NUMBER), lat.rlike(DECIMAL_NUMBER)
     lon_d, lat_d = lon.try_cast("double"), lat.try_cast("double")

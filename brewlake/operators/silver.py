@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, DatasetContract
-from brewlake.functions.json import field_text, parse_json_object
+from brewlake.functions.json import field_text, with_json_object
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -24,9 +24,11 @@ def to_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def payload_key(contract: DatasetContract = BREWERIES) -> Column:
-    """The payload's key field as text (null when absent, JSON null or unparseable)."""
-    return field_text(parse_json_object(F.col("raw_payload")), contract.source_key)
+def with_payload_key(bronze: DataFrame, contract: DatasetContract = BREWERIES, out: str = "_key") -> DataFrame:
+    """Add the payload's key field as text (null when absent, JSON null or
+    when the payload is not one JSON object)."""
+    parsed = with_json_object(bronze, "raw_payload", "_obj")
+    return parsed.withColumn(out, field_text("_obj", contract.source_key)).drop("_obj")
 
 
 def typed_fields(obj: Column, contract: DatasetContract = BREWERIES) -> list[Column]:
@@ -44,9 +46,9 @@ def typed_fields(obj: Column, contract: DatasetContract = BREWERIES) -> list[Col
 
 def parsed_payload_fields(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
     """Bronze rows with the raw payload fields as text (no defaults or casts)."""
-    obj = parse_json_object(F.col("raw_payload"))
-    fields = [field_text(obj, f).alias(f) for f in contract.payload_fields]
-    return bronze.select("*", *fields)
+    parsed = with_json_object(bronze, "raw_payload", "_obj")
+    fields = [field_text("_obj", f).alias(f) for f in contract.payload_fields]
+    return parsed.select(*bronze.columns, *fields)
 
 
 def latest_versions(
@@ -54,7 +56,7 @@ def latest_versions(
 ) -> DataFrame:
     """One survivor per group: the greatest ``(*order_prefix, source_ref,
     ingest_seq, raw_payload)``.  ``group_cols`` may use ``_key``, the payload key."""
-    keyed = bronze.select("*", payload_key(contract).alias("_key"))
+    keyed = with_payload_key(bronze, contract)
     order = F.struct(
         *order_prefix,
         F.col("source_ref").alias("source_ref"),
@@ -71,8 +73,8 @@ def latest_versions(
 
 def type_survivors(survivors: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
     """Typed silver rows from survivor bronze rows, in contract column order."""
-    obj = parse_json_object(F.col("raw_payload"))
-    return survivors.select(*typed_fields(obj, contract), "landing_date", "run_id")
+    parsed = with_json_object(survivors, "raw_payload", "_obj")
+    return parsed.select(*typed_fields(F.col("_obj"), contract), "landing_date", "run_id")
 
 
 def silver_table(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:

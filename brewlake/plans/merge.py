@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.functions.time import parse_utc_timestamp
-from brewlake.operators.silver import payload_key, type_survivors
+from brewlake.operators.silver import type_survivors, with_payload_key
 from brewlake.plans.storage import try_read
 
 VERSION_SCHEMA = T.StructType(
@@ -47,8 +47,7 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.Struct
 
 def run_versions(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
     """Best version per (non-empty key, run_id), combined map-side."""
-    key = payload_key(contract)
-    rows = bronze.select("*", key.alias("_key")).where(F.col("_key").isNotNull() & (F.col("_key") != ""))
+    rows = with_payload_key(bronze, contract).where(F.col("_key").isNotNull() & (F.col("_key") != ""))
     order = F.struct("source_ref", "ingest_seq", "raw_payload", "landing_date")
     return rows.groupBy("_key", "run_id").agg(F.max(order).alias("_v")).select("_key", "run_id", "_v.*")
 
