@@ -79,6 +79,10 @@ def run_batch(
     ``provenance`` has ``run_id`` plus the nine provenance columns; runs
     without a row get nulls.  Returns one summary row per run, read from what
     was stored."""
+    # The batch is read by several actions below; keep it once rather than
+    # recomputing the fetch, parse and explode for each (lineage stays intact
+    # for recovery).
+    bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
     storage.write_bronze(bronze, layout.bronze)
     dates = bronze.select("landing_date").distinct()
     runs = bronze.select("run_id").distinct()
@@ -105,6 +109,7 @@ def run_batch(
                "names": sorted(c for c in CRITICAL_CHECKS if row[c])}
     if verdict["runs"] == 0:
         stats.unpersist()
+        bronze.unpersist()
         raise EmptyBatchError("the batch has no records; only its (empty) bronze dates were touched")
     failing_runs, failing_names = verdict["failing_runs"], verdict["names"] or []
 
@@ -162,9 +167,10 @@ def run_batch(
         F.when(F.col("critical_failures") > 0, F.lit("fail")).otherwise(F.lit("pass")).alias("gate_status"),
         "source_type",
     )
+    summary = summary.checkpoint()
+    for cached in (stats, silver, bronze):
+        cached.unpersist()
     if failing_runs and settings.gate_mode in ("raise", "block"):
-        stats.unpersist()
-        silver.unpersist()
         raise QualityGateError("Critical quality checks failed: " + ", ".join(failing_names))
     return summary
 

@@ -97,8 +97,8 @@ def replay_ops(
         *[F.col(f.name) for f in PROVENANCE.fields],
     )
     storage.write_ops(out, layout.events)
+    runs = stats.select("run_id").checkpoint()
     stats.unpersist()
     silver.unpersist()
-    runs = bronze.select("run_id").distinct()
     stored = storage.read_events(spark, layout.events)
     return stored.join(runs, "run_id", "left_semi").select(*storage.EVENT_COLUMNS)

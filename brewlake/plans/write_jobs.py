@@ -155,3 +155,16 @@ def stream_page_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     state, ckpt = _stream_paths(spark, "stream_pages")
     return run(spark, root, state, ckpt, source_options={"pathGlobFilter": "source_pages.parquet"}).records()
+
+
+def ops_history_compact(spark: SparkSession, root: str) -> DataFrame:
+    """The current event per run, stored partitioned by run_id so that
+    rewriting a run replaces only that run, and read back."""
+    from brewlake.operators.ops import current_events
+
+    path = job_root(spark, "ops_compact") + "/execution_events"
+    current = current_events(read_table(spark, root, "execution_events"))
+    storage.write_ops(current, path)
+    schema = current.schema
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.select(*[f.name for f in schema.fields])
