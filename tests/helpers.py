@@ -10,7 +10,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -54,3 +54,11 @@ def duck_tables(root: str, names):
     for n in names:
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{root}/{n}.parquet')")
     return con
+
+
+def rows_of_duck(con, sql: str, columns) -> tuple[list, Counter]:
+    """DuckDB rows as native Python values (dates stay dates), reordered to ``columns``."""
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    idx = [names.index(c) for c in columns]
+    return names, Counter(tuple(_norm(row[i]) for i in idx) for row in cur.fetchall())

@@ -5,7 +5,7 @@ import pytest
 
 from brewlake.plans import jobs
 from brewlake.sql import oracle_queries
-from tests.helpers import duck_tables, rows_of_pandas, rows_of_spark
+from tests.helpers import duck_tables, rows_of_duck, rows_of_spark
 
 TABLES = ["bronze_records", "source_pages", "execution_events", "quality_results", "gold_snapshots", "pipeline_schedules"]
 
@@ -16,9 +16,9 @@ def test_query_matches_reference_sql(spark, data_root, name, scale):
     root = f"{data_root}/{scale}"
     got = getattr(jobs, name)(spark, root)
     con = duck_tables(root, TABLES)
-    want = con.execute(oracle_queries()[name]).df()
     cols = got.columns
-    assert list(want.columns) == cols
-    a, b = rows_of_spark(got, cols), rows_of_pandas(want, cols)
+    names, b = rows_of_duck(con, oracle_queries()[name], cols)
+    assert names == cols
+    a = rows_of_spark(got, cols)
     assert sum(a.values()) == sum(b.values())
     assert a == b
