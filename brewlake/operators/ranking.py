@@ -1,10 +1,15 @@
-"""Distributed ranks that never sort a whole table in one task.
+"""Distributed ranks that never put a whole table, or a hot key, in one task.
 
 ``rank()`` over an unpartitioned window moves every row into a single task.
-These helpers rank in two levels instead: rows are grouped into coarse buckets
-(a calendar day, or a run), bucket sizes are summed into offsets on a table
-with one row per bucket, and rows are ranked inside their bucket.  The result
-equals a global ``rank()``: 1 plus the number of rows strictly before.
+Instead, rows are first reduced to one row per distinct order key with its
+row count (a grouped count, combined map-side, so a key holding a third of all
+rows costs one row per task).  The distinct keys are range-partitioned, which
+samples the key distribution and balances the ranges; running sums inside each
+range plus offsets from a table with one row per range give every key's
+position, which is joined back to the rows.
+
+``position`` equals SQL ``rank()``: 1 plus the number of rows strictly before,
+so rows equal on every order key share a position.
 """
 
 from __future__ import annotations
@@ -13,47 +18,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_by_time_desc(df: DataFrame, ts: str, bucket: Column | None = None) -> DataFrame:
-    """Add ``position``: 1 plus the number of rows with a strictly later ``ts``;
-    rows with a null ``ts`` come after all others and share one position."""
-    bucket = bucket if bucket is not None else F.date_trunc("day", F.col(ts))
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy(F.col("_bucket").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_bucket").orderBy(F.col(ts).desc_nulls_last())
-    return (
-        tagged.join(offsets, tagged["_bucket"].eqNullSafe(offsets["_bucket"]))
-        .drop(offsets["_bucket"])
-        .withColumn("position", (F.col("_offset") + F.rank().over(inside)).cast("bigint"))
-        .drop("_bucket", "_offset")
+def rank_rows(df: DataFrame, keys: list[Column], descending: list[bool]) -> DataFrame:
+    """Add ``position`` ranking ``df`` by ``keys`` (each ascending or descending,
+    nulls last)."""
+    names = [f"_rk{i}" for i in range(len(keys))]
+    tagged = df.select("*", *[k.alias(n) for k, n in zip(keys, names)])
+    order = [F.col(n).desc_nulls_last() if d else F.col(n).asc_nulls_last() for n, d in zip(names, descending)]
+    distinct = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = distinct.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_rows").over(inside), F.lit(0)))
+    totals = local.groupBy("_range").agg(F.sum("_rows").alias("_total"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    positions = local.join(F.broadcast(offsets), "_range").select(
+        *names, (F.col("_offset") + F.col("_before") + 1).cast("bigint").alias("position")
     )
+    cond = None
+    for n in names:
+        c = tagged[n].eqNullSafe(positions[n])
+        cond = c if cond is None else cond & c
+    out = tagged.join(positions, cond)
+    for n in names:
+        out = out.drop(tagged[n]).drop(positions[n])
+    return out
+
+
+def rank_by_time_desc(df: DataFrame, ts: str) -> DataFrame:
+    """``position``: 1 plus the number of rows with a strictly later ``ts``;
+    rows with a null ``ts`` come after all others and share one position."""
+    return rank_rows(df, [F.col(ts)], [True])
 
 
 def rank_by_group_keys(df: DataFrame, keys: list[Column]) -> DataFrame:
-    """Add ``position`` for an ascending order on low-cardinality ``keys``
-    (nulls last): 1 plus the number of rows strictly before, so rows equal on
-    all keys share a position.  Ranks are computed on the distinct key tuples."""
-    tagged = df.select("*", *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-    kcols = [f"_k{i}" for i in range(len(keys))]
-    sizes = tagged.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
-    order = [F.col(c).asc_nulls_last() for c in kcols]
-    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*kcols, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).alias("position"))
-    cond = None
-    for c in kcols:
-        part = tagged[c].eqNullSafe(offsets[c])
-        cond = part if cond is None else cond & part
-    out = tagged.join(offsets, cond)
-    for c in kcols:
-        out = out.drop(offsets[c]).drop(tagged[c])
-    return out.withColumn("position", F.col("position").cast("bigint"))
-
-
-def rank_within(df: DataFrame, partition: list[str], order: list[Column]) -> DataFrame:
-    """``position`` = ``rank()`` inside each partition (ties share a position).
-    Use only where a partition's size is bounded by the data's domain."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("position", F.rank().over(w).cast("bigint"))
+    """``position`` for an ascending order on ``keys``, nulls last."""
+    return rank_rows(df, keys, [False] * len(keys))

@@ -89,7 +89,12 @@ def kpi_summary(
 
 
 def filter_options(gold: DataFrame) -> DataFrame:
-    """Distinct non-null types and states, ranked by code point within each."""
+    """Distinct non-null types and states, ranked by code point within each.
+
+    Values are ranked over (dimension, value) with the range-partitioned rank;
+    a dimension's first position is subtracted to restart at 1."""
+    from brewlake.operators.ranking import rank_by_group_keys
+
     values = gold.select(
         F.explode(
             F.array(
@@ -98,8 +103,12 @@ def filter_options(gold: DataFrame) -> DataFrame:
             )
         ).alias("o")
     ).select("o.*").where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("dimension").orderBy(F.col("value").cast("binary"))
-    return values.withColumn("position", F.row_number().over(w).cast("bigint"))
+    ranked = rank_by_group_keys(values, [F.col("dimension"), F.col("value")])
+    # Two rows, one per dimension: its first position.
+    starts = ranked.groupBy("dimension").agg(F.min("position").alias("_first"))
+    return ranked.join(F.broadcast(starts), "dimension").select(
+        "dimension", "value", (F.col("position") - F.col("_first") + 1).cast("bigint").alias("position")
+    )
 
 
 def checks_by_layer_status(quality: DataFrame) -> DataFrame:
