@@ -64,12 +64,29 @@ SCHEMAS = {
 }
 
 
+# Tables whose rows carry JSON text that every query parses.
+PAYLOAD_TABLES = ("bronze_records", "source_pages")
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the session's cores when the scan yields fewer
+    splits than that (a file written as one large row group is read by one
+    task).  Large inputs already have many splits and pass through unchanged,
+    so this adds a shuffle only where it buys parallel parsing."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with its declared schema."""
+    """Read ``<root>/<name>.parquet`` with its declared schema; payload tables
+    are spread over the session's cores when the scan alone would not."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return spread_rows(df) if name in PAYLOAD_TABLES else df
 
 
 def empty(spark: SparkSession, name: str) -> DataFrame:

@@ -33,7 +33,8 @@ def test_no_python_evaluation_in_plans(spark, sf001, name):
 
 
 def test_silver_parses_once_per_row_and_shuffles_once(spark, sf001):
-    text = plan_text(silver_table(read_table(spark, sf001, "bronze_records")))
+    scan = spark.read.schema(storage.BRONZE).parquet(f"{sf001}/bronze_records.parquet")
+    text = plan_text(silver_table(scan))
     physical = text.split("\n\n")[0]
     assert physical.count("Exchange") == 1
     # One parse before the shuffle (the key) and one after it (the survivors).
@@ -52,7 +53,10 @@ def test_landing_date_filter_prunes_partitions(spark, sf001, scratch):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    text = plan_text(jobs.duplicate_keys(spark, sf001))
+    scan = spark.read.schema(storage.BRONZE).parquet(f"{sf001}/bronze_records.parquet")
+    from brewlake.operators.quality import duplicate_keys
+
+    text = plan_text(duplicate_keys(scan))
     read_schema = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     # Only the key columns are read: the unused payload checks are pruned away.
     assert read_schema == "ReadSchema: struct<record_id:string,run_id:string>"
