@@ -25,10 +25,6 @@ def parse_utc_timestamp(text) -> Column:
     return F.when(c.rlike(ISO_TEXT_PATTERN), normal.try_cast("timestamp"))
 
 
-def as_timestamp(c) -> Column:
-    """A column that may hold timestamps or ISO text, as a timestamp."""
-    return _col(c)
-
 
 def utc_text(ts, pattern: str) -> Column:
     """Format a timestamp instant as UTC wall-clock text, whatever the session

@@ -20,7 +20,8 @@ from brewlake.operators.ops import current_events, with_event_time
 ALERT_COLUMNS = ("alert", "severity", "run_id", "subject", "observed", "threshold", "event_time")
 
 
-def _alert(df: DataFrame, alert: str | Column, severity: str | Column, run_id, subject, observed, threshold, event_time) -> DataFrame:
+def alert_rows(df: DataFrame, alert: str | Column, severity: str | Column, run_id, subject, observed, threshold, event_time) -> DataFrame:
+    """Project rule hits onto the seven alert columns."""
     def lit_or(c):
         return F.lit(c) if isinstance(c, str) else c
 
@@ -38,26 +39,27 @@ def _alert(df: DataFrame, alert: str | Column, severity: str | Column, run_id, s
 def alert_run_failure(events: DataFrame) -> DataFrame:
     """High: a run whose current event failed (a later successful rerun clears it)."""
     cur = current_events(events).where(F.lower("status") == "failed")
-    return _alert(cur, "pipeline_failure", "high", "run_id", "stage", F.lit(None), F.lit(None), "event_time")
+    return alert_rows(cur, "pipeline_failure", "high", "run_id", "stage", F.lit(None), F.lit(None), "event_time")
 
 
 def alert_critical_quality(quality: DataFrame, critical: Sequence[str] = CRITICAL_CHECKS) -> DataFrame:
     """High: every check row that failed a critical check."""
     rows = quality.where((F.col("status") == "fail") & F.col("check_name").isin(*critical))
-    return _alert(
+    return alert_rows(
         rows, "critical_quality", "high", "run_id", "check_name", F.col("metric_value"), F.lit(0),
         parse_utc_timestamp("checked_at_utc"),
     )
 
 
-def _volume_drops(cur: DataFrame, min_ratio: float, exempt_runs: Sequence[str]) -> DataFrame:
+def volume_drops(cur: DataFrame, min_ratio: float, exempt_runs: Sequence[str]) -> DataFrame:
+    """Volume-drop alerts over current events."""
     rows = cur.where((F.col("records_in") > 0) & F.col("records_out").isNotNull())
     if exempt_runs:
         rows = rows.where(~F.col("run_id").isin(*exempt_runs))
     # Exact comparison: out < ratio * in on decimals, so 7 of 10 at 0.70 is quiet.
     ratio_dec = F.lit(str(min_ratio)).cast("decimal(38,18)")
     fires = F.col("records_out").cast("decimal(38,0)") < F.col("records_in").cast("decimal(38,0)") * ratio_dec
-    return _alert(
+    return alert_rows(
         rows.where(fires), "volume_drop", "medium", "run_id", "stage",
         F.col("records_out") / F.col("records_in"), F.lit(min_ratio), "event_time",
     )
@@ -65,7 +67,7 @@ def _volume_drops(cur: DataFrame, min_ratio: float, exempt_runs: Sequence[str])
 
 def alert_volume_drop(events: DataFrame, min_ratio: float = 0.70, exempt_runs: Sequence[str] = ()) -> DataFrame:
     """Medium: a run kept less than ``min_ratio`` of its input records."""
-    return _volume_drops(current_events(events), min_ratio, exempt_runs)
+    return volume_drops(current_events(events), min_ratio, exempt_runs)
 
 
 def alert_layer_drop(events: DataFrame, gold: DataFrame, min_ratio: float = 0.70) -> DataFrame:
@@ -80,11 +82,11 @@ def alert_layer_drop(events: DataFrame, gold: DataFrame, min_ratio: float = 0.70
 
     b2s = j.where((F.col("records_in") > 0) & F.col("records_out").isNotNull() & below(F.col("records_out"), F.col("records_in")))
     s2g = j.where((F.col("records_out") > 0) & F.col("_gold").isNotNull() & below(F.col("_gold"), F.col("records_out")))
-    return _alert(
+    return alert_rows(
         b2s, "layer_drop", "medium", "run_id", F.lit("bronze_to_silver"),
         F.col("records_out") / F.col("records_in"), F.lit(min_ratio), "event_time",
     ).unionByName(
-        _alert(
+        alert_rows(
             s2g, "layer_drop", "medium", "run_id", F.lit("silver_to_gold"),
             F.col("_gold") / F.col("records_out"), F.lit(min_ratio), "event_time",
         )
@@ -109,7 +111,7 @@ def alert_freshness(events: DataFrame, schedules: DataFrame, as_of: datetime) ->
     j = active.join(latest, "stage", "left")
     elapsed = (F.unix_micros(at) - F.unix_micros(F.col("_l.event_time"))) / F.lit(60_000_000.0)
     fires = F.col("_l").isNull() | (elapsed > F.col("sla_minutes"))
-    return _alert(
+    return alert_rows(
         j.where(fires), "freshness", "medium", F.col("_l.run_id"), "stage", elapsed,
         F.col("sla_minutes"), F.col("_l.event_time"),
     )
@@ -174,7 +176,7 @@ def alert_missing_run(events: DataFrame, schedules: DataFrame, start: datetime,
     fired = act.where((F.col("events") == 0) | (F.col("successes") == 0))
     alert = F.when(F.col("events") == 0, F.lit("missing_run")).otherwise(F.lit("no_successful_run"))
     severity = F.when(F.col("events") == 0, F.lit("medium")).otherwise(F.lit("high"))
-    return _alert(fired, alert, severity, "run_id", "stage", F.col("events"), F.lit(1), "slot_start")
+    return alert_rows(fired, alert, severity, "run_id", "stage", F.col("events"), F.lit(1), "slot_start")
 
 
 def outage_windows(events: DataFrame, schedules: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -222,7 +224,7 @@ def alert_quality_drift(
     severity = F.when(
         (F.col("_streak") == persist_runs) & (F.col("_len") == persist_runs), F.lit("medium")
     ).otherwise(F.lit("low"))
-    return _alert(
+    return alert_rows(
         hits, "quality_drift", severity, "run_id", "metric_name", F.col("value"),
         F.col("_prev") + F.lit(min_increase), "_rt",
     )
@@ -243,7 +245,7 @@ def alert_volume_anomaly(
     median = (mid_hi.cast("double") + mid_lo.cast("double")) / 2
     base = hist.withColumn("_base", median).where(F.size("_h") >= minimum)
     fires = (F.col("records_in") < F.lit(low) * F.col("_base")) | (F.col("records_in") > F.lit(high) * F.col("_base"))
-    return _alert(base.where(fires), "volume_anomaly", "medium", "run_id", "stage", F.col("records_in"), F.col("_base"), "event_time")
+    return alert_rows(base.where(fires), "volume_anomaly", "medium", "run_id", "stage", F.col("records_in"), F.col("_base"), "event_time")
 
 
 def freshness_gaps(events: DataFrame, schedules: DataFrame) -> DataFrame:

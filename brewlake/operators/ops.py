@@ -31,7 +31,7 @@ def parse_timestamps(events: DataFrame) -> DataFrame:
     )
 
 
-def _newest_struct(cols=EVENT_COLUMNS):
+def newest_struct(cols=EVENT_COLUMNS):
     return F.struct(F.col("event_time").alias("event_time"), *[F.col(c).alias(c) for c in cols])
 
 
@@ -40,7 +40,7 @@ def current_events(events: DataFrame) -> DataFrame:
     ``events_for_run`` (all rows of the run, repeats included)."""
     timed = with_event_time(events)
     agg = timed.groupBy("run_id").agg(
-        F.max(_newest_struct()).alias("_e"), F.count(F.lit(1)).alias("events_for_run")
+        F.max(newest_struct()).alias("_e"), F.count(F.lit(1)).alias("events_for_run")
     )
     return agg.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS], "_e.event_time", "events_for_run")
 
@@ -49,7 +49,7 @@ def newest_event(events: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The newest event (greatest parsed time, then run_id, then the row by
     stored columns), overall or per ``by`` group."""
     timed = with_event_time(events)
-    key = F.struct(F.col("event_time").alias("t"), F.col("run_id").alias("r"), _newest_struct().alias("row"))
+    key = F.struct(F.col("event_time").alias("t"), F.col("run_id").alias("r"), newest_struct().alias("row"))
     grouped = timed.groupBy(*by) if by else timed.groupBy()
     agg = grouped.agg(F.max(key).alias("_n"))
     cols = [F.col(f"_n.row.{c}").alias(c) for c in EVENT_COLUMNS if not by or c not in by]

@@ -44,13 +44,6 @@ def typed_fields(obj: Column, contract: DatasetContract = BREWERIES) -> list[Col
     return out
 
 
-def parsed_payload_fields(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
-    """Bronze rows with the raw payload fields as text (no defaults or casts)."""
-    parsed = with_json_object(bronze, "raw_payload", "_obj")
-    fields = [field_text("_obj", f).alias(f) for f in contract.payload_fields]
-    return parsed.select(*bronze.columns, *fields)
-
-
 def latest_versions(
     bronze: DataFrame, group_cols: list[str], contract: DatasetContract = BREWERIES, order_prefix=()
 ) -> DataFrame:

@@ -58,7 +58,7 @@ class RunSettings:
             raise ValueError(f"unknown gate mode {self.gate_mode!r}; expected one of {', '.join(GATE_MODES)}")
 
 
-def _critical_failures(stats: DataFrame, contract: DatasetContract) -> DataFrame:
+def critical_failures_per_run(stats: DataFrame, contract: DatasetContract) -> DataFrame:
     """Per run: failed critical checks (missing required cells, repeated keys)."""
     gaps = [F.col(f"_gap_{n}") for n in contract.required_fields]
     missing = sum(gaps[1:], gaps[0])
@@ -93,7 +93,7 @@ def run_batch(
     )
 
     stats = per_run_key_stats(stored, contract).persist(StorageLevel.MEMORY_AND_DISK)
-    critical = _critical_failures(stats, contract)
+    critical = critical_failures_per_run(stats, contract)
     # One-row verdict: runs in the batch, failing runs, distinct failing checks.
     gaps = [F.col(f"_gap_{n}") for n in contract.required_fields]
     names = F.array(

@@ -19,7 +19,7 @@ from brewlake.operators.ops import current_events
 from brewlake.operators.quality import per_run_key_stats, quality_rows
 from brewlake.operators.silver import silver_table
 from brewlake.plans import storage
-from brewlake.plans.pipeline import FAIL_DETAILS, OK_DETAILS, EmptyBatchError, _critical_failures
+from brewlake.plans.pipeline import FAIL_DETAILS, OK_DETAILS, EmptyBatchError, critical_failures_per_run
 from brewlake.plans.storage import Layout
 from brewlake.sources.tables import PROVENANCE
 
@@ -73,7 +73,7 @@ def replay_ops(
     gold = gold_counts(silver, clock, contract)
     storage.write_ops(quality_rows(stats, gold, clock, contract), layout.quality)
 
-    critical = _critical_failures(stats, contract)
+    critical = critical_failures_per_run(stats, contract)
     cur = current_events(events).select("run_id", F.col("stage").alias("_stored_stage"), *[f.name for f in PROVENANCE.fields])
     per_run = (
         stats.select("run_id", F.col("bronze_rows").cast("bigint").alias("records_in"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.operators.alerts import _alert, _volume_drops
-from brewlake.operators.ops import EVENT_COLUMNS, _newest_struct, with_event_time
+from brewlake.operators.alerts import alert_rows, volume_drops
+from brewlake.operators.ops import EVENT_COLUMNS, newest_struct, with_event_time
 from brewlake.sources.tables import EXECUTION_EVENTS
 from brewlake.streaming.state import VersionedState
 
@@ -14,7 +14,7 @@ from brewlake.streaming.state import VersionedState
 def _fold_rows(events: DataFrame) -> DataFrame:
     """Per run: the newest row (as a struct) and the number of rows."""
     return with_event_time(events).groupBy("run_id").agg(
-        F.max(_newest_struct()).alias("e"), F.count(F.lit(1)).alias("n")
+        F.max(newest_struct()).alias("e"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -25,8 +25,8 @@ def _expand(state: DataFrame) -> DataFrame:
 def run_alerts(current: DataFrame, min_ratio: float = 0.70) -> DataFrame:
     """Failure and volume-drop alerts of current events."""
     failed = current.where(F.lower("status") == "failed")
-    fail_alerts = _alert(failed, "pipeline_failure", "high", "run_id", "stage", F.lit(None), F.lit(None), "event_time")
-    return fail_alerts.unionByName(_volume_drops(current, min_ratio, ()))
+    fail_alerts = alert_rows(failed, "pipeline_failure", "high", "run_id", "stage", F.lit(None), F.lit(None), "event_time")
+    return fail_alerts.unionByName(volume_drops(current, min_ratio, ()))
 
 
 class OpsHistoryState:
