@@ -273,3 +273,10 @@ def approx_volume_quantiles_by_stage(spark: SparkSession, root: str) -> DataFram
     from brewlake.operators.approx import approx_volume_quantiles
 
     return approx_volume_quantiles(_t(spark, root, "execution_events"))
+
+
+def brewery_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Per brewery and run, the fields changed since the brewery's previous run."""
+    from brewlake.operators.history import change_log
+
+    return change_log(_t(spark, root, "bronze_records"))
