@@ -83,11 +83,11 @@ def run_batch(
     # recomputing the fetch, parse and explode for each (lineage stays intact
     # for recovery).
     bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
-    storage.write_bronze(bronze, layout.bronze)
+    storage.write_bronze(bronze, layout.bronze, layout.bronze_format)
     dates = bronze.select("landing_date").distinct()
     runs = bronze.select("run_id").distinct()
     stored = (
-        storage.read_bronze(spark, layout.bronze)
+        storage.read_bronze(spark, layout.bronze, layout.bronze_format)
         .join(F.broadcast(dates), "landing_date", "left_semi")
         .join(runs, "run_id", "left_semi")
     )
@@ -153,11 +153,13 @@ def run_batch(
         timestamp_literal(settings.clock).alias("event_timestamp_utc"),
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in PROVENANCE.fields],
     )
+    # One row per run: keep it for the write and the summary, so the summary
+    # needs no listing of the ops folder, whose run folders grow with history.
+    events = events.persist(StorageLevel.MEMORY_AND_DISK)
     storage.write_ops(events, layout.events)
 
     gold_rows = gold.groupBy("run_id").agg(F.count(F.lit(1)).cast("bigint").alias("gold_rows"))
-    stored_events = storage.read_events(spark, layout.events).join(runs, "run_id", "left_semi")
-    summary = stored_events.join(gold_rows, "run_id", "left").join(critical, "run_id", "left").select(
+    summary = events.join(gold_rows, "run_id", "left").join(critical, "run_id", "left").select(
         "run_id",
         F.col("records_in").alias("source_rows"),
         F.col("records_out").alias("silver_rows"),
@@ -168,7 +170,7 @@ def run_batch(
         "source_type",
     )
     summary = summary.checkpoint()
-    for cached in (stats, silver, bronze):
+    for cached in (stats, silver, bronze, events):
         cached.unpersist()
     if failing_runs and settings.gate_mode in ("raise", "block"):
         raise QualityGateError("Critical quality checks failed: " + ", ".join(failing_names))
@@ -198,12 +200,12 @@ def land_bronze(
     that date; file bodies that are not JSON arrays are listed as rejected."""
     files = pages.where(F.col("source_type") == "file")
     bronze = bronze_envelope(sample_batch(files), landing_date, run_id, ingested_at)
-    storage.write_bronze(bronze, layout.bronze)
+    storage.write_bronze(bronze, layout.bronze, layout.bronze_format)
     rejected = rejected_bodies(files).select(
         "request_id", "source_ref", F.length("body").alias("body_length"), F.lit(landing_date).alias("landing_date")
     )
     _dynamic_rejected(rejected, layout.rejected)
-    return storage.read_bronze(spark, layout.bronze).where(F.col("landing_date") == landing_date)
+    return storage.read_bronze(spark, layout.bronze, layout.bronze_format).where(F.col("landing_date") == landing_date)
 
 
 def _dynamic_rejected(df: DataFrame, path: str) -> None:

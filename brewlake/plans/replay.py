@@ -96,9 +96,10 @@ def replay_ops(
         timestamp_literal(clock).alias("event_timestamp_utc"),
         *[F.col(f.name) for f in PROVENANCE.fields],
     )
+    # One row per run, written and returned; checkpointed so the result needs
+    # neither a recomputation nor a listing of the ops folder.
+    out = out.checkpoint()
     storage.write_ops(out, layout.events)
-    runs = stats.select("run_id").checkpoint()
     stats.unpersist()
     silver.unpersist()
-    stored = storage.read_events(spark, layout.events)
-    return stored.join(runs, "run_id", "left_semi").select(*storage.EVENT_COLUMNS)
+    return out.select(*storage.EVENT_COLUMNS)

@@ -163,8 +163,6 @@ def ops_history_compact(spark: SparkSession, root: str) -> DataFrame:
     from brewlake.operators.ops import current_events
 
     path = job_root(spark, "ops_compact") + "/execution_events"
-    current = current_events(read_table(spark, root, "execution_events"))
+    current = current_events(read_table(spark, root, "execution_events")).checkpoint()
     storage.write_ops(current, path)
-    schema = current.schema
-    stored = spark.read.schema(schema).parquet(path)
-    return stored.select(*[f.name for f in schema.fields])
+    return current

@@ -101,3 +101,13 @@ def test_merge_order_does_not_matter(spark, sf001, scratch):
     want = sorted(at_once.collect(), key=_row_key)
     assert sorted(stepwise.collect(), key=_row_key) == want
     assert sorted(again.collect(), key=_row_key) == want
+
+
+def test_json_lines_bronze_round_trip(spark, scratch):
+    layout = Layout(scratch, bronze_format="json")
+    stored = pipeline.land_bronze(spark, file_pages(spark, GOOD), layout, "2024-03-01", "r1", T)
+    assert stored.count() == 3
+    assert {r.record_id for r in stored.collect()} == {"1", "2", "3"}
+    assert any(name.endswith(".json") for _, _, files in os.walk(layout.bronze) for name in files)
+    again = storage.read_bronze(spark, layout.bronze, "json").where(F.col("landing_date") == "2024-03-01")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, stored.collect()))
