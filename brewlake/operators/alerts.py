@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,14 +52,22 @@ def alert_critical_quality(quality: DataFrame, critical: Sequence[str] = CRITICA
     )
 
 
+def ratio_below(part: Column, whole: Column, min_ratio: float) -> Column:
+    """``part / whole < min_ratio`` compared exactly: the ratio is taken as the
+    fraction its decimal text states (0.70 = 7/10) and both sides are whole
+    numbers, so 7 of 10 at 0.70 does not fire and 41 of 59 does."""
+    frac = Fraction(str(min_ratio))
+    left = part.cast("decimal(38,0)") * F.lit(frac.denominator).cast("decimal(20,0)")
+    right = whole.cast("decimal(38,0)") * F.lit(frac.numerator).cast("decimal(20,0)")
+    return left < right
+
+
 def volume_drops(cur: DataFrame, min_ratio: float, exempt_runs: Sequence[str]) -> DataFrame:
     """Volume-drop alerts over current events."""
     rows = cur.where((F.col("records_in") > 0) & F.col("records_out").isNotNull())
     if exempt_runs:
         rows = rows.where(~F.col("run_id").isin(*exempt_runs))
-    # Exact comparison: out < ratio * in on decimals, so 7 of 10 at 0.70 is quiet.
-    ratio_dec = F.lit(str(min_ratio)).cast("decimal(38,18)")
-    fires = F.col("records_out").cast("decimal(38,0)") < F.col("records_in").cast("decimal(38,0)") * ratio_dec
+    fires = ratio_below(F.col("records_out"), F.col("records_in"), min_ratio)
     return alert_rows(
         rows.where(fires), "volume_drop", "medium", "run_id", "stage",
         F.col("records_out") / F.col("records_in"), F.lit(min_ratio), "event_time",
@@ -75,13 +84,14 @@ def alert_layer_drop(events: DataFrame, gold: DataFrame, min_ratio: float = 0.70
     cur = current_events(events)
     gold_total = gold.groupBy("run_id").agg(F.sum("brewery_count").alias("_gold"))
     j = cur.join(gold_total, "run_id", "left")
-    ratio_dec = F.lit(str(min_ratio)).cast("decimal(38,18)")
-
-    def below(num, den):
-        return num.cast("decimal(38,0)") < den.cast("decimal(38,0)") * ratio_dec
-
-    b2s = j.where((F.col("records_in") > 0) & F.col("records_out").isNotNull() & below(F.col("records_out"), F.col("records_in")))
-    s2g = j.where((F.col("records_out") > 0) & F.col("_gold").isNotNull() & below(F.col("_gold"), F.col("records_out")))
+    b2s = j.where(
+        (F.col("records_in") > 0) & F.col("records_out").isNotNull()
+        & ratio_below(F.col("records_out"), F.col("records_in"), min_ratio)
+    )
+    s2g = j.where(
+        (F.col("records_out") > 0) & F.col("_gold").isNotNull()
+        & ratio_below(F.col("_gold"), F.col("records_out"), min_ratio)
+    )
     return alert_rows(
         b2s, "layer_drop", "medium", "run_id", F.lit("bronze_to_silver"),
         F.col("records_out") / F.col("records_in"), F.lit(min_ratio), "event_time",

@@ -61,3 +61,13 @@ def test_missing_slots_and_outages(spark):
     assert alerts == {(2, "no_successful_run"), (3, "missing_run"), (4, "missing_run"), (5, "missing_run")}
     windows = [(r.window_start.day, r.window_end.day, r.missing_slots) for r in outage_windows(e, sched, start, end).collect()]
     assert windows == [(3, 6, 3)]
+
+
+def test_ratio_threshold_is_exact(spark):
+    from pyspark.sql import functions as F
+
+    from brewlake.operators.alerts import ratio_below
+
+    df = spark.createDataFrame([(7, 10), (41, 59), (69, 100), (70, 100), (0, 5), (10**15, 10**15 + 1)], "p long, w long")
+    got = [r[0] for r in df.select(ratio_below(F.col("p"), F.col("w"), 0.70)).collect()]
+    assert got == [False, True, True, False, True, False]
