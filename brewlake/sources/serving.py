@@ -33,6 +33,7 @@ class ServingTables:
     quality: DataFrame
     events: DataFrame
     root: str
+    from_fallback: bool
 
     def row_counts(self) -> DataFrame:
         """One row per table: its name and row count (one grouped pass each)."""
@@ -43,7 +44,7 @@ class ServingTables:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out.select("table", F.lit(self.root).alias("root"), "rows")
+        return out.select("table", F.lit(self.from_fallback).alias("from_fallback"), "rows")
 
 
 def _load_one(spark: SparkSession, root: str, rel: str, schema: T.StructType) -> DataFrame | None:
@@ -70,7 +71,7 @@ def load_serving_tables(
     options = [(root, paths or DEFAULT_PATHS)]
     if fallback_root:
         options.append((fallback_root, fallback_paths or paths or DEFAULT_PATHS))
-    for candidate, rels in options:
+    for index, (candidate, rels) in enumerate(options):
         loaded = {k: _load_one(spark, candidate, rels[k], SCHEMAS[k]) for k in SCHEMAS}
         if all(v is not None for v in loaded.values()):
             return ServingTables(
@@ -78,5 +79,6 @@ def load_serving_tables(
                 quality=loaded["quality"].withColumn("checked_at", parse_utc_timestamp("checked_at_utc")),
                 events=loaded["events"].withColumn("event_time", parse_utc_timestamp("event_timestamp_utc")),
                 root=candidate,
+                from_fallback=index > 0,
             )
     raise FileNotFoundError(f"serving tables missing under {root!r} and fallback {fallback_root!r}")

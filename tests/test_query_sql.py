@@ -3,7 +3,7 @@ rows as that SQL run by DuckDB over the same stored tables."""
 
 import pytest
 
-from brewlake.plans import jobs, merge
+from brewlake.plans import jobs, write_jobs
 from brewlake.sql import query_sql
 from tests.helpers import duck_tables, rows_of_duck, rows_of_spark
 
@@ -11,12 +11,9 @@ TABLES = ["bronze_records", "source_pages", "execution_events", "quality_results
 
 
 def _job(name):
-    """The read-only job of a query; the current-silver merge is computed at once."""
-    if name == "silver_current_upsert":
-        from brewlake.sources.tables import read_table
-
-        return lambda spark, root: merge.current_silver(read_table(spark, root, "bronze_records"))
-    return getattr(jobs, name)
+    """The job of a query: read-only jobs first, then jobs that write (into a
+    fresh folder under the session's checkpoint folder) and streams."""
+    return getattr(jobs, name, None) or getattr(write_jobs, name)
 
 
 @pytest.mark.parametrize("name", sorted(query_sql()))
