@@ -201,15 +201,17 @@ def land_bronze(
     files = pages.where(F.col("source_type") == "file")
     bronze = bronze_envelope(sample_batch(files), landing_date, run_id, ingested_at)
     storage.write_bronze(bronze, layout.bronze, layout.bronze_format)
-    rejected = rejected_bodies(files).select(
-        "request_id", "source_ref", F.length("body").alias("body_length"), F.lit(landing_date).alias("landing_date")
-    )
-    _dynamic_rejected(rejected, layout.rejected)
+    list_rejected(files, layout, landing_date)
     return storage.read_bronze(spark, layout.bronze, layout.bronze_format).where(F.col("landing_date") == landing_date)
 
 
-def _dynamic_rejected(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing_date").parquet(path)
+def list_rejected(files: DataFrame, layout: Layout, landing_date: str) -> None:
+    """Record the sample files whose body is not one JSON array, per landing date."""
+    rejected = rejected_bodies(files).select(
+        "request_id", "source_ref", F.length("body").alias("body_length"), F.lit(landing_date).alias("landing_date")
+    )
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("landing_date").parquet(layout.rejected))
 
 
 def run_from_file(
@@ -228,6 +230,7 @@ def run_from_file(
     if batch.limit(1).count() == 0:
         raise EmptyBatchError("the sample batch has no records; nothing was written")
     bronze = bronze_envelope(batch, landing_date, run_id, settings.clock)
+    list_rejected(files, layout, landing_date)
     return run_batch(spark, bronze, layout, settings, _file_provenance(spark, files, run_id), contract)
 
 

@@ -45,6 +45,8 @@ def test_run_from_file_writes_every_layer(spark, scratch):
     assert (s.source_rows, s.silver_rows, s.gold_rows, s.gold_total, s.gate_status) == (3, 3, 3, 3, "pass")
     for p in (layout.bronze, layout.silver, layout.gold, layout.quality, layout.events):
         assert os.path.isdir(p)
+    rejected = spark.read.parquet(layout.rejected).collect()
+    assert [r.source_ref for r in rejected] == ["broken.json"]
     # Partition values read back as written: '01', 'a/b x' and ''.
     states = sorted(r.state_province for r in storage.read_silver(spark, layout.silver).collect())
     assert states == ["", "01", "a/b x"]
@@ -111,3 +113,21 @@ def test_json_lines_bronze_round_trip(spark, scratch):
     assert any(name.endswith(".json") for _, _, files in os.walk(layout.bronze) for name in files)
     again = storage.read_bronze(spark, layout.bronze, "json").where(F.col("landing_date") == "2024-03-01")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, stored.collect()))
+
+
+def test_backfill_lands_missing_runs_once(spark, sf001, scratch):
+    from brewlake.plans.backfill import backfill_missing_landings
+    from brewlake.sources.paged import scan_paged_rest
+    from brewlake.sources.tables import read_table
+
+    pages = read_table(spark, sf001, "source_pages")
+    bronze = read_table(spark, sf001, "bronze_records")
+    target = scratch + "/bronze"
+    first = backfill_missing_landings(spark, pages, bronze, target, T)
+    delivered = scan_paged_rest(pages).join(bronze.select("run_id").distinct(), "run_id", "left_anti")
+    assert first.count() == delivered.count() > 0
+    assert sorted((r.run_id, r.ingest_seq) for r in first.collect()) == sorted(
+        (r.run_id, r.seq) for r in delivered.collect()
+    )
+    assert backfill_missing_landings(spark, pages, bronze, target, T).count() == 0
+    assert storage.read_bronze(spark, target).count() == first.count()
