@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brewlake.operators.bronze import bronze_envelope
 from brewlake.plans import storage
+from brewlake.session import checkpoint_root
 from brewlake.sources.paged import delivered_records
 
 
@@ -31,6 +32,7 @@ def backfill_missing_landings(
     """Append runs missing from ``bronze`` (and from what ``target_path``
     already holds) to the bronze store at ``target_path``; returns the rows
     appended now.  A second call appends nothing."""
+    checkpoint_root(spark)
     landed = bronze.select("run_id")
     existing = storage.try_read(spark, target_path, storage.BRONZE)
     if existing is not None:

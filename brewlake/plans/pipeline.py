@@ -26,6 +26,7 @@ from brewlake.operators.quality import per_run_key_stats, quality_rows
 from brewlake.operators.silver import silver_table
 from brewlake.plans import storage
 from brewlake.plans.storage import Layout
+from brewlake.session import checkpoint_root
 from brewlake.sources.json_array import rejected_bodies, sample_batch
 from brewlake.sources.paged import delivered_records, source_fallback
 from brewlake.sources.tables import PROVENANCE
@@ -79,6 +80,7 @@ def run_batch(
     ``provenance`` has ``run_id`` plus the nine provenance columns; runs
     without a row get nulls.  Returns one summary row per run, read from what
     was stored."""
+    checkpoint_root(spark)
     # The batch is read by several actions below; keep it once rather than
     # recomputing the fetch, parse and explode for each (lineage stays intact
     # for recovery).

@@ -21,6 +21,7 @@ from brewlake.operators.silver import silver_table
 from brewlake.plans import storage
 from brewlake.plans.pipeline import FAIL_DETAILS, OK_DETAILS, EmptyBatchError, critical_failures_per_run
 from brewlake.plans.storage import Layout
+from brewlake.session import checkpoint_root
 from brewlake.sources.tables import PROVENANCE
 
 
@@ -68,6 +69,7 @@ def replay_ops(
     """Recompute the check rows and one event for every stored run, reusing the
     provenance (and stage) of the run's current stored event; no source is read.
     Check rows and events replace only the runs replayed."""
+    checkpoint_root(spark)
     stats = per_run_key_stats(bronze, contract).persist(StorageLevel.MEMORY_AND_DISK)
     silver = silver_table(bronze, contract).persist(StorageLevel.MEMORY_AND_DISK)
     gold = gold_counts(silver, clock, contract)

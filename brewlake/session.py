@@ -14,13 +14,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     When the session names none (a local test session), a fresh local folder is
     made and registered, so later ``checkpoint()`` calls work too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    registered = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or registered
     if not root:
         root = tempfile.mkdtemp(prefix="brewlake-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not registered:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
