@@ -101,3 +101,22 @@ def test_gate_ignores_other_case_and_counts_repeats(spark):
     r = quality_gate_verdict(q).first()
     assert r.failed_checks == 2
     assert r.message == "Critical quality checks failed: duplicate_primary_keys, duplicate_primary_keys"
+
+
+def test_negative_gold_count_needs_attention_but_passes_the_gate(spark):
+    from brewlake.operators.quality import negative_counts_per_run
+    from brewlake.operators.serving import health_state
+    from brewlake.sources.tables import EXECUTION_EVENTS, GOLD_SNAPSHOTS
+
+    b = bronze(spark, ROWS[-1:])
+    gold = gold_counts(silver_table(b), T)
+    # Gold altered after the fact: one count made negative.
+    altered = gold.withColumn("brewery_count", F.lit(-1).cast("bigint"))
+    assert negative_counts_per_run(spark.createDataFrame(altered.collect(), GOLD_SNAPSHOTS)).first().status == "fail"
+    checks = run_quality_checks(b, altered, T)
+    assert {r.check_name: r.status for r in checks.collect()} == {
+        "required_fields": "pass", "duplicate_primary_keys": "pass", "negative_brewery_count": "fail"}
+    assert quality_gate_verdict(checks).first().gate_status == "pass"
+    events = spark.createDataFrame([], EXECUTION_EVENTS)
+    assert health_state(checks.select(*[c for c in checks.columns]).withColumn(
+        "checked_at_utc", F.col("checked_at_utc").cast("string")), events).first().health == "Attention"
