@@ -5,15 +5,16 @@ raw_payload)``, where a run's start is its earliest parsed ingest time (a run
 with none sorts last, i.e. greatest).  Because the winner is a ``max``, merging
 batches in any order or all at once gives the same table.
 
-The store keeps three tables under its root, each written as a new numbered
-version folder and published by appending to a progress log only after the
-write succeeded:
+The store keeps three tables under its root; ``run_starts`` and ``current`` are
+written as new numbered version folders and published by appending to a
+progress log only after every write succeeded:
 
-* ``versions``: the best version per (key, run_id), with its ordering columns.
-  Run starts may still move while late rows arrive (in a stream, in any order),
-  so the best version of every run is kept, not only the overall winner;
+* ``versions``: the best version per (key, run_id), partitioned by landing date.  Run
+  starts may still move while late rows arrive (in a stream, in any order), so
+  the best version of every run is kept, not only the overall winner;
 * ``run_starts``: the earliest parsed ingest time per run;
-* ``current``: the typed current table (the query result).
+* ``current``: the typed current table (the query result) with each winner's
+  ordering key.
 
 The progress log records which batches (landing dates or stream batch ids)
 each version contains, so a merge that stopped half-way is redone on restart
@@ -22,13 +23,14 @@ and a merged batch is never merged twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.functions.time import parse_utc_timestamp
-from brewlake.operators.silver import type_survivors, with_payload_key
+from brewlake.functions.json import with_json_object
+from brewlake.operators.silver import type_survivors, typed_fields, with_payload_key
 from brewlake.plans.storage import try_read
 
 VERSION_SCHEMA = T.StructType(
@@ -72,8 +74,39 @@ def current_silver(bronze: DataFrame, contract: DatasetContract = BREWERIES) ->
     return current_from(run_versions(bronze, contract), run_starts(bronze), contract)
 
 
+def _winner(run_start: str = "run_start") -> Column:
+    """The ordering key of a version; the greatest wins."""
+    return F.struct(
+        F.col(run_start).isNull().alias("no_start"), F.col(run_start).alias("run_start"), F.col("run_id").alias("run_id"),
+        F.col("source_ref").alias("source_ref"), F.col("ingest_seq").alias("ingest_seq"),
+        F.col("raw_payload").alias("raw_payload"), F.col("landing_date").alias("landing_date"),
+    )
+
+
+def _typed_winners(versions: DataFrame, starts: DataFrame, contract: DatasetContract) -> DataFrame:
+    """Per key, the winning version among ``versions`` (joined with run
+    starts), as ``_key``, ``_w`` (its ordering key) and the typed silver row."""
+    best = versions.join(starts, "run_id", "left").groupBy("_key").agg(F.max(_winner()).alias("_w"))
+    rows = best.select("_key", "_w", *[F.col(f"_w.{c}").alias(c) for c in ("raw_payload", "landing_date", "run_id")])
+    parsed = with_json_object(rows, "raw_payload", "_obj")
+    return parsed.select("_key", "_w", *typed_fields(F.col("_obj"), contract), "landing_date", "run_id")
+
+
 class CurrentSilverStore:
-    """A stored current-silver table merged batch by batch."""
+    """A stored current-silver table merged batch by batch.
+
+    * ``versions`` (partitioned by ``landing_date``): the best version per key
+      and run; a merge rewrites only the landing dates present in the batch.
+      Readers take the per-key maximum, so a (key, run) also found under
+      another date is harmless.
+    * ``run_starts/v=N``: one row per run.
+    * ``current/v=N``: the typed current rows with each winner's ordering key.
+      When no run's start moved, the new current table is the per-key maximum
+      of the previous one and the batch's versions, so a merge costs the
+      batch plus the current table, not the whole history.  A run start that
+      moved (a late row arriving after later ones) reorders stored versions,
+      so the current table is then recomputed from all versions.
+    """
 
     def __init__(self, spark: SparkSession, root: str, contract: DatasetContract = BREWERIES):
         self.spark = spark
@@ -99,36 +132,71 @@ class CurrentSilverStore:
             return self.spark.createDataFrame([], PROGRESS_SCHEMA).select("batch")
         return prog.select("batch").distinct()
 
+    def _current_rows(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._path("current", version))
+
     def current(self) -> DataFrame:
         v = self.latest_version()
+        cols = [f.name for f in self.contract.silver_schema().fields]
         if v is None:
             return self.spark.createDataFrame([], self.contract.silver_schema())
-        return self.spark.read.schema(self.contract.silver_schema()).parquet(self._path("current", v))
+        return self._current_rows(v).select(*cols)
 
     def merge(self, bronze: DataFrame, batch_ids: list[str]) -> int | None:
         """Merge ``bronze`` (the rows of ``batch_ids``) into the store and
-        publish a new version; returns it (None when all were merged before)."""
+        publish a new version; returns it (None when all were merged before).
+        Merging the same rows again changes nothing, so a merge interrupted
+        before it was published is simply redone."""
         done = {r[0] for r in self.merged_batches().where(F.col("batch").isin(*batch_ids)).collect()}
         pending = [b for b in batch_ids if b not in done]
         if not pending:
             return None
         prev = self.latest_version()
-        versions, starts = run_versions(bronze, self.contract), run_starts(bronze)
-        if prev is not None:
-            old_v = self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("versions", prev))
-            old_s = self.spark.read.schema(START_SCHEMA).parquet(self._path("run_starts", prev))
+        new = (prev or 0) + 1
+        batch_runs = bronze.select("run_id").distinct()
+        batch_dates = bronze.select("landing_date").distinct()
+
+        # Run starts: a small table, one row per run.
+        starts = run_starts(bronze)
+        old_starts = None if prev is None else self.spark.read.schema(START_SCHEMA).parquet(self._path("run_starts", prev))
+        if old_starts is not None:
+            starts = starts.unionByName(old_starts).groupBy("run_id").agg(F.min("run_start").alias("run_start"))
+        starts.write.mode("overwrite").parquet(self._path("run_starts", new))
+        starts = self.spark.read.schema(START_SCHEMA).parquet(self._path("run_starts", new))
+        moved = False
+        if old_starts is not None:
+            o = old_starts.alias("o")
+            n = starts.alias("n")
+            moved = (
+                o.join(n, "run_id").where(~F.col("o.run_start").eqNullSafe(F.col("n.run_start"))).limit(1).count() > 0
+            )
+
+        # Versions of the batch's landing dates, merged with what those dates
+        # held before; other dates are not rewritten.
+        versions = run_versions(bronze, self.contract)
+        stored = try_read(self.spark, self._path("versions"), VERSION_SCHEMA)
+        if stored is not None:
+            before = stored.join(F.broadcast(batch_dates), "landing_date", "left_semi").select(*versions.columns)
             order = F.struct("source_ref", "ingest_seq", "raw_payload", "landing_date")
             versions = (
-                versions.unionByName(old_v)
+                versions.unionByName(before)
                 .groupBy("_key", "run_id").agg(F.max(order).alias("_v")).select("_key", "run_id", "_v.*")
             )
-            starts = starts.unionByName(old_s).groupBy("run_id").agg(F.min("run_start").alias("run_start"))
-        new = (prev or 0) + 1
-        versions.write.mode("overwrite").parquet(self._path("versions", new))
-        starts.write.mode("overwrite").parquet(self._path("run_starts", new))
-        v = self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("versions", new))
-        s = self.spark.read.schema(START_SCHEMA).parquet(self._path("run_starts", new))
-        current_from(v, s, self.contract).write.mode("overwrite").parquet(self._path("current", new))
+        (versions.hint("rebalance", "landing_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("landing_date").parquet(self._path("versions")))
+        all_versions = self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("versions"))
+
+        if prev is None or moved:
+            current = _typed_winners(all_versions, starts, self.contract)
+        else:
+            fresh = _typed_winners(all_versions.join(batch_runs, "run_id", "left_semi"), starts, self.contract)
+            row = F.struct("_w", F.struct(*[c for c in fresh.columns if c not in ("_key", "_w")]).alias("_t"))
+            old = self._current_rows(prev).select(*fresh.columns)
+            current = (
+                fresh.unionByName(old).groupBy("_key").agg(F.max(row).alias("_m"))
+                .select("_key", "_m._w", "_m._t.*")
+            )
+        current.write.mode("overwrite").parquet(self._path("current", new))
         log = self.spark.createDataFrame([(b, new) for b in pending], PROGRESS_SCHEMA)
         log.write.mode("append").parquet(self._path("progress"))
         return new

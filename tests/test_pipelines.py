@@ -131,3 +131,24 @@ def test_backfill_lands_missing_runs_once(spark, sf001, scratch):
     )
     assert backfill_missing_landings(spark, pages, bronze, target, T).count() == 0
     assert storage.read_bronze(spark, target).count() == first.count()
+
+
+def test_merge_when_a_late_row_moves_a_run_start(spark, scratch):
+    from brewlake.sources.tables import BRONZE
+
+    def row(run, t, name, seq):
+        # Payloads made up for the test.
+        return ("1", "2024-03-01", run, t, '{"id": "1", "name": "%s"}' % name, "s", seq)
+
+    first = [row("A", "2024-03-01T05:00:00Z", "a-late", 1), row("B", "2024-03-01T03:00:00Z", "b", 0)]
+    second = [row("A", "2024-03-01T01:00:00Z", "a-early", 0)]
+    store = merge.CurrentSilverStore(spark, scratch + "/store")
+    store.merge(spark.createDataFrame(first, BRONZE), ["b1"])
+    assert store.current().first().name == "a-late"
+    # Run A now starts at 01:00, before B (03:00): B's version wins.
+    store.merge(spark.createDataFrame(second, BRONZE), ["b2"])
+    at_once = merge.current_silver(spark.createDataFrame(first + second, BRONZE))
+    assert [tuple(r) for r in store.current().collect()] == [tuple(r) for r in at_once.collect()]
+    assert store.current().first().name == "b"
+    # Merging a batch again changes nothing.
+    assert store.merge(spark.createDataFrame(second, BRONZE), ["b2"]) is None
