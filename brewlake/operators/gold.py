@@ -42,3 +42,18 @@ def gold_rollup(gold: DataFrame) -> DataFrame:
         .otherwise(F.lit("type_country_state"))
     )
     return agg.select("run_id", grain.alias("grain"), "brewery_type", "country", "state_province", "brewery_count")
+
+
+def location_grains(current: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
+    """Entities of a current table (one row per key) per country and per
+    country and state, for a map view: ``grain`` is ``country`` (state null)
+    or ``country_state``.
+
+    One ``GROUPING SETS`` aggregate reads the table once and combines map-side;
+    ``grouping_id`` tells a rolled-up state from a null one."""
+    c, s = F.col("country"), F.col("state_province")
+    agg = current.groupingSets([[c], [c, s]], c, s).agg(
+        F.count(contract.key).cast("bigint").alias(contract.count_column), F.grouping_id().alias("_gid")
+    )
+    grain = F.when(F.col("_gid") == 1, F.lit("country")).otherwise(F.lit("country_state"))
+    return agg.select(grain.alias("grain"), "country", "state_province", contract.count_column)

@@ -206,3 +206,31 @@ def execution_sentence(events: DataFrame) -> DataFrame:
         .otherwise(F.lit("No execution summary is available right now."))
     )
     return n.select("stage", sentence.alias("sentence"))
+
+
+def run_latency_by_stage(bronze: DataFrame, events: DataFrame) -> DataFrame:
+    """Per stage, minutes from each run's first landed bronze row (earliest
+    parsed ingest time) to the time of its current event, to spot slow runs.
+
+    ``runs`` counts the stage's current events; ``timed_runs`` those whose run
+    has both times, over which the minimum, mean and maximum are taken;
+    ``slowest_run_id`` is the timed run with the greatest latency (ties to the
+    greatest run id).  Bronze is reduced to one row per run before the join.
+    """
+    starts = bronze.groupBy("run_id").agg(F.min(parse_utc_timestamp("ingested_at_utc")).alias("first_landed"))
+    cur = current_events(events).select("run_id", "stage", "event_time")
+    minutes = (F.unix_micros("event_time") - F.unix_micros("first_landed")) / F.lit(60_000_000.0)
+    timed = cur.join(starts, "run_id", "left").withColumn("_m", minutes)
+    slowest = F.max(F.when(F.col("_m").isNotNull(), F.struct(F.col("_m").alias("m"), F.col("run_id").alias("r"))))
+    agg = timed.groupBy("stage").agg(
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.count("_m").cast("bigint").alias("timed_runs"),
+        F.min("_m").alias("min_latency_minutes"),
+        F.avg("_m").alias("avg_latency_minutes"),
+        F.max("_m").alias("max_latency_minutes"),
+        slowest.alias("_s"),
+    )
+    return agg.select(
+        "stage", "runs", "timed_runs", "min_latency_minutes", "avg_latency_minutes", "max_latency_minutes",
+        F.col("_s.r").alias("slowest_run_id"),
+    )

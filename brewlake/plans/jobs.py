@@ -280,3 +280,15 @@ def brewery_change_log(spark: SparkSession, root: str) -> DataFrame:
     from brewlake.operators.history import change_log
 
     return change_log(_t(spark, root, "bronze_records"))
+
+
+def gold_location_grains_current(spark: SparkSession, root: str) -> DataFrame:
+    """Breweries of the current silver table per country and per country and state."""
+    from brewlake.plans.merge import current_silver
+
+    return gold.location_grains(current_silver(_t(spark, root, "bronze_records")))
+
+
+def run_latency_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Per stage, minutes from a run's first landed row to its current event."""
+    return ops.run_latency_by_stage(_t(spark, root, "bronze_records"), _t(spark, root, "execution_events"))
