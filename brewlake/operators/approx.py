@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.functions.json import field_text, with_json_object
+from brewlake.operators.silver import has_key
 from brewlake.operators.ops import current_events
 
 # HyperLogLog++ relative standard deviation: 1%, so a 5% error bound sits
@@ -33,10 +34,15 @@ def approx_distinct_by_location(bronze: DataFrame, contract: DatasetContract = B
         if name in contract.defaults:
             c = F.coalesce(c, F.lit(contract.defaults[name]))
         cols.append(c.alias(name))
-    rows = parsed.select(key.alias("_key"), *cols).where(F.col("_key").isNotNull() & (F.col("_key") != ""))
-    return rows.groupBy("country", "state_province").agg(
-        F.approx_count_distinct("_key", rsd=DISTINCT_RSD).cast("double").alias("breweries")
+    rows = parsed.select(key.alias("_key"), *cols)
+    keyed = has_key(F.col("_key"))
+    # Keyless rows are kept out by conditions inside the aggregate, not by a
+    # filter, which Spark would push below the parse and so parse twice.
+    agg = rows.groupBy("country", "state_province").agg(
+        F.approx_count_distinct(F.when(keyed, F.col("_key")), rsd=DISTINCT_RSD).cast("double").alias("breweries"),
+        F.count_if(keyed).alias("_keyed_rows"),
     )
+    return agg.where(F.col("_keyed_rows") > 0).select("country", "state_province", "breweries")
 
 
 def approx_volume_quantiles(events: DataFrame) -> DataFrame:

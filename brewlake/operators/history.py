@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.functions.time import parse_utc_timestamp
-from brewlake.operators.silver import silver_table
+from brewlake.operators.silver import latest_versions, type_survivors
 
 
 def change_log(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
@@ -19,9 +19,8 @@ def change_log(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> Data
     gives no rows.  Silver keeps one row per (run, key), so each entity's
     window holds at most one row per run, however often a source repeated it.
     """
-    silver = silver_table(bronze, contract).where(
-        F.col(contract.key).isNotNull() & (F.col(contract.key) != "")
-    )
+    survivors = latest_versions(bronze, ["run_id", "_key"], contract, keyed_only=True).drop("_key")
+    silver = type_survivors(survivors, contract)
     starts = bronze.groupBy("run_id").agg(F.min(parse_utc_timestamp("ingested_at_utc")).alias("_start"))
     rows = silver.join(starts, "run_id")
     order = Window.partitionBy(contract.key).orderBy(

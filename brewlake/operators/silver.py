@@ -44,11 +44,23 @@ def typed_fields(obj: Column, contract: DatasetContract = BREWERIES) -> list[Col
     return out
 
 
+def has_key(key: Column) -> Column:
+    """True for a non-empty key; false for ``""`` and null for a null key, so a
+    ``max`` of it over a group is true exactly for groups with a real key."""
+    return key.isNotNull() & (key != "")
+
+
 def latest_versions(
-    bronze: DataFrame, group_cols: list[str], contract: DatasetContract = BREWERIES, order_prefix=()
+    bronze: DataFrame, group_cols: list[str], contract: DatasetContract = BREWERIES, order_prefix=(),
+    keyed_only: bool = False,
 ) -> DataFrame:
     """One survivor per group: the greatest ``(*order_prefix, source_ref,
-    ingest_seq, raw_payload)``.  ``group_cols`` may use ``_key``, the payload key."""
+    ingest_seq, raw_payload)``.  ``group_cols`` may use ``_key``, the payload key.
+
+    With ``keyed_only``, groups whose payload key is null or ``""`` are dropped.
+    The test is an aggregate of the group, not a filter on the parsed key:
+    Spark pushes such a filter below the parse, which then runs twice per row.
+    """
     keyed = with_payload_key(bronze, contract)
     order = F.struct(
         *order_prefix,
@@ -59,9 +71,13 @@ def latest_versions(
         F.col("run_id").alias("run_id"),
     )
     carried = {"source_ref", "ingest_seq", "raw_payload", "landing_date", "run_id"}
-    return keyed.groupBy(*group_cols).agg(F.max(order).alias("_v")).select(
-        *[F.col(c) for c in group_cols if c not in carried], "_v.*"
-    )
+    aggs = [F.max(order).alias("_v")]
+    if keyed_only:
+        aggs.append(F.max(has_key(F.col("_key"))).alias("_keyed"))
+    agg = keyed.groupBy(*group_cols).agg(*aggs)
+    if keyed_only:
+        agg = agg.where("_keyed")
+    return agg.select(*[F.col(c) for c in group_cols if c not in carried], "_v.*")
 
 
 def type_survivors(survivors: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:

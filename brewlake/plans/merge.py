@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.functions.time import parse_utc_timestamp
 from brewlake.functions.json import with_json_object
-from brewlake.operators.silver import type_survivors, typed_fields, with_payload_key
+from brewlake.operators.silver import has_key, type_survivors, typed_fields, with_payload_key
 from brewlake.plans.storage import try_read
 
 VERSION_SCHEMA = T.StructType(
@@ -48,10 +48,13 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.Struct
 
 
 def run_versions(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
-    """Best version per (non-empty key, run_id), combined map-side."""
-    rows = with_payload_key(bronze, contract).where(F.col("_key").isNotNull() & (F.col("_key") != ""))
+    """Best version per (non-empty key, run_id), combined map-side.  Keyless
+    groups are dropped by an aggregate of the group, so the payload is parsed
+    once (a filter on the parsed key would be pushed below the parse)."""
+    rows = with_payload_key(bronze, contract)
     order = F.struct("source_ref", "ingest_seq", "raw_payload", "landing_date")
-    return rows.groupBy("_key", "run_id").agg(F.max(order).alias("_v")).select("_key", "run_id", "_v.*")
+    agg = rows.groupBy("_key", "run_id").agg(F.max(order).alias("_v"), F.max(has_key(F.col("_key"))).alias("_keyed"))
+    return agg.where("_keyed").select("_key", "run_id", "_v.*")
 
 
 def run_starts(bronze: DataFrame) -> DataFrame:

@@ -60,3 +60,19 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     read_schema = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     # Only the key columns are read: the unused payload checks are pruned away.
     assert read_schema == "ReadSchema: struct<record_id:string,run_id:string>"
+
+
+# Jobs whose parse is itself the filter (malformed rows are those that fail it).
+PARSE_IS_THE_FILTER = {"malformed_payloads"}
+
+
+@pytest.mark.parametrize("name", [n for n in READ_ONLY_JOBS if n not in PARSE_IS_THE_FILTER])
+def test_no_json_parse_inside_a_filter(spark, sf001, name):
+    """A filter on a parsed value is pushed below the parse and evaluates it a
+    second time per row; jobs decide such conditions in aggregates or after a
+    generator instead."""
+    df = getattr(jobs, name)(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for line in plan.splitlines():
+        if "Filter" in line:
+            assert "parseJson" not in line, line[:200]
