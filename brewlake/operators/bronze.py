@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.functions.json import canonical_json, record_key
-from brewlake.functions.time import iso_utc_text
+from brewlake.functions.time import iso_utc_text, parse_utc_timestamp
 
 BRONZE_COLUMNS = (
     "record_id", "landing_date", "run_id", "ingested_at_utc", "raw_payload", "source_ref", "ingest_seq",
@@ -40,3 +40,14 @@ def bronze_envelope(
         "ingest_seq": F.col("ingest_seq").cast("bigint"),
     }
     return records.select(*[c.alias(n) for n, c in cols.items()])
+
+
+def run_starts(bronze: DataFrame, out: str = "run_start") -> DataFrame:
+    """Per run: the earliest parsed ``ingested_at_utc`` (null when none parses).
+
+    A run's rows share one ingest text, or a few when rows landed late, so the
+    rows are first reduced to distinct ``(run_id, text)`` pairs, which Spark
+    combines map-side, and only those pairs are parsed: the parse cost follows
+    the number of runs, not rows, and a run holding most rows is no hot spot."""
+    texts = bronze.select("run_id", "ingested_at_utc").distinct()
+    return texts.groupBy("run_id").agg(F.min(parse_utc_timestamp("ingested_at_utc")).alias(out))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, DatasetContract
-from brewlake.functions.time import parse_utc_timestamp
+from brewlake.operators.bronze import run_starts
 from brewlake.operators.silver import latest_versions, type_survivors
 
 
@@ -21,7 +21,7 @@ def change_log(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> Data
     """
     survivors = latest_versions(bronze, ["run_id", "_key"], contract, keyed_only=True).drop("_key")
     silver = type_survivors(survivors, contract)
-    starts = bronze.groupBy("run_id").agg(F.min(parse_utc_timestamp("ingested_at_utc")).alias("_start"))
+    starts = run_starts(bronze, "_start")
     rows = silver.join(starts, "run_id")
     order = Window.partitionBy(contract.key).orderBy(
         F.col("_start").isNull(), F.col("_start"), F.col("run_id")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.labels import capitalize_first, run_status_label, stage_label, yes_no
 from brewlake.functions.time import parse_utc_timestamp, utc_date, utc_text
+from brewlake.operators.bronze import run_starts
 from brewlake.operators.ranking import rank_by_time_desc
 from brewlake.sources.tables import EXECUTION_EVENTS
 
@@ -217,7 +218,7 @@ def run_latency_by_stage(bronze: DataFrame, events: DataFrame) -> DataFrame:
     ``slowest_run_id`` is the timed run with the greatest latency (ties to the
     greatest run id).  Bronze is reduced to one row per run before the join.
     """
-    starts = bronze.groupBy("run_id").agg(F.min(parse_utc_timestamp("ingested_at_utc")).alias("first_landed"))
+    starts = run_starts(bronze, "first_landed")
     cur = current_events(events).select("run_id", "stage", "event_time")
     minutes = (F.unix_micros("event_time") - F.unix_micros("first_landed")) / F.lit(60_000_000.0)
     timed = cur.join(starts, "run_id", "left").withColumn("_m", minutes)

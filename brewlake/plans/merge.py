@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.contract import BREWERIES, DatasetContract
-from brewlake.functions.time import parse_utc_timestamp
 from brewlake.functions.json import with_json_object
+from brewlake.operators.bronze import run_starts as bronze_run_starts
 from brewlake.operators.silver import has_key, type_survivors, typed_fields, with_payload_key
 from brewlake.plans.storage import try_read
 
@@ -58,7 +58,7 @@ def run_versions(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> Da
 
 
 def run_starts(bronze: DataFrame) -> DataFrame:
-    return bronze.groupBy("run_id").agg(F.min(parse_utc_timestamp("ingested_at_utc")).alias("run_start"))
+    return bronze_run_starts(bronze, "run_start")
 
 
 def current_from(versions: DataFrame, starts: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
