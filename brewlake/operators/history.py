@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.operators.bronze import run_starts
-from brewlake.operators.silver import latest_versions, type_survivors
+from brewlake.operators.ranking import rank_by_group_keys
+from brewlake.operators.silver import has_key, latest_versions, type_survivors, with_payload_key
 
 
 def change_log(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
@@ -48,3 +49,57 @@ def change_log(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> Data
         .where("changed")
         .drop("changed")
     )
+
+
+def run_key_churn(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
+    """Per landed run, how its set of entity keys differs from the previous
+    landed run's: ``keys`` (distinct non-empty payload keys), ``new_keys`` (not
+    in the previous run), ``dropped_keys`` (in the previous run only) and
+    ``retained_keys`` (in both).  Each run is a snapshot of the source, so this
+    shows entities appearing and disappearing between snapshots.
+
+    Runs are ordered as in ``change_log`` (start, runs without one last, then
+    run id); ``position`` is a run's place in that order.  The first run has
+    no previous run and null comparisons.  Rows with a null ``run_id`` belong to
+    no run and are left out.
+
+    Work is on distinct ``(run, key)`` pairs (a key repeated many times in a run
+    is one pair after a map-side combine); runs are ordered by a distributed
+    rank, each run is paired with its predecessor by a join on position, and
+    the two key sets meet in one full outer join on ``(run, key)``, where every
+    pair is unique on both sides.
+    """
+    landed = bronze.where(F.col("run_id").isNotNull())
+    keyed = with_payload_key(landed, contract)
+    pairs = (
+        keyed.groupBy("run_id", "_key").agg(F.max(has_key(F.col("_key"))).alias("_keyed"))
+        .where("_keyed").select("run_id", "_key")
+    )
+    starts = run_starts(landed, "_start")
+    ranked = rank_by_group_keys(starts, [F.col("_start").isNull(), F.col("_start"), F.col("run_id")])
+    runs = ranked.select("run_id", "position")
+    prev = runs.select(F.col("run_id").alias("previous_run_id"), (F.col("position") + 1).alias("position"))
+    order = runs.join(prev, "position", "left")
+    # Keys of each run's predecessor, relabelled with the run they precede.
+    before = pairs.join(order.select(F.col("previous_run_id").alias("run_id"), F.col("run_id").alias("_next")), "run_id")
+    before = before.select(F.col("_next").alias("run_id"), "_key", F.lit(True).alias("_in_prev"))
+    now = pairs.select("run_id", "_key", F.lit(True).alias("_in_cur"))
+    both = now.join(before, ["run_id", "_key"], "full_outer")
+    in_cur = F.coalesce(F.col("_in_cur"), F.lit(False))
+    in_prev = F.coalesce(F.col("_in_prev"), F.lit(False))
+    counts = both.groupBy("run_id").agg(
+        F.count_if(in_cur).alias("keys"),
+        F.count_if(in_cur & ~in_prev).alias("new_keys"),
+        F.count_if(~in_cur & in_prev).alias("dropped_keys"),
+        F.count_if(in_cur & in_prev).alias("retained_keys"),
+    )
+    out = order.join(counts, "run_id", "left")
+    first = F.col("previous_run_id").isNull()
+
+    def compared(c):
+        return F.when(~first, F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
+
+    return out.select(
+        "run_id", "position", "previous_run_id", F.coalesce(F.col("keys"), F.lit(0)).cast("bigint").alias("keys"),
+        compared("new_keys"), compared("dropped_keys"), compared("retained_keys"),
+    )

@@ -292,3 +292,10 @@ def gold_location_grains_current(spark: SparkSession, root: str) -> DataFrame:
 def run_latency_by_stage(spark: SparkSession, root: str) -> DataFrame:
     """Per stage, minutes from a run's first landed row to its current event."""
     return ops.run_latency_by_stage(_t(spark, root, "bronze_records"), _t(spark, root, "execution_events"))
+
+
+def run_key_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed run, breweries new, dropped and retained since the previous run."""
+    from brewlake.operators.history import run_key_churn as churn
+
+    return churn(_t(spark, root, "bronze_records"))
