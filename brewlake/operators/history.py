@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.operators.bronze import run_starts
+from brewlake.session import checkpoint_root
 from brewlake.operators.ranking import rank_by_group_keys
 from brewlake.operators.silver import has_key, latest_versions, type_survivors, with_payload_key
 
@@ -64,10 +65,12 @@ def run_key_churn(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> D
     no run and are left out.
 
     Work is on distinct ``(run, key)`` pairs (a key repeated many times in a run
-    is one pair after a map-side combine); runs are ordered by a distributed
-    rank, each run is paired with its predecessor by a join on position, and
-    the two key sets meet in one full outer join on ``(run, key)``, where every
-    pair is unique on both sides.
+    is one pair after a map-side combine).  Runs are ordered by a distributed
+    rank and paired with their predecessor by a join on position; that table
+    (one row per run) is checkpointed once, since it is read several times.
+    Each pair is emitted for its own run and, marked as previous, for the next
+    run; one aggregate on ``(run, key)``, where at most two rows meet, then
+    tells new, dropped and retained keys apart.
     """
     landed = bronze.where(F.col("run_id").isNotNull())
     keyed = with_payload_key(landed, contract)
@@ -79,15 +82,25 @@ def run_key_churn(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> D
     ranked = rank_by_group_keys(starts, [F.col("_start").isNull(), F.col("_start"), F.col("run_id")])
     runs = ranked.select("run_id", "position")
     prev = runs.select(F.col("run_id").alias("previous_run_id"), (F.col("position") + 1).alias("position"))
-    order = runs.join(prev, "position", "left")
-    # Keys of each run's predecessor, relabelled with the run they precede.
-    before = pairs.join(order.select(F.col("previous_run_id").alias("run_id"), F.col("run_id").alias("_next")), "run_id")
-    before = before.select(F.col("_next").alias("run_id"), "_key", F.lit(True).alias("_in_prev"))
-    now = pairs.select("run_id", "_key", F.lit(True).alias("_in_cur"))
-    both = now.join(before, ["run_id", "_key"], "full_outer")
-    in_cur = F.coalesce(F.col("_in_cur"), F.lit(False))
-    in_prev = F.coalesce(F.col("_in_prev"), F.lit(False))
-    counts = both.groupBy("run_id").agg(
+    checkpoint_root(bronze.sparkSession)
+    order = runs.join(prev, "position", "left").checkpoint()
+    following = order.where(F.col("previous_run_id").isNotNull()).select(
+        F.col("previous_run_id").alias("run_id"), F.col("run_id").alias("_next")
+    )
+    sides = F.array(
+        F.struct(F.col("run_id").alias("run_id"), F.lit(True).alias("cur")),
+        F.struct(F.col("_next").alias("run_id"), F.lit(False).alias("cur")),
+    )
+    placed = (
+        pairs.join(following, "run_id", "left")
+        .select("_key", F.inline(sides))
+        .where(F.col("run_id").isNotNull())
+    )
+    flags = placed.groupBy("run_id", "_key").agg(
+        F.max(F.col("cur")).alias("_in_cur"), F.max(~F.col("cur")).alias("_in_prev")
+    )
+    in_cur, in_prev = F.col("_in_cur"), F.col("_in_prev")
+    counts = flags.groupBy("run_id").agg(
         F.count_if(in_cur).alias("keys"),
         F.count_if(in_cur & ~in_prev).alias("new_keys"),
         F.count_if(~in_cur & in_prev).alias("dropped_keys"),
