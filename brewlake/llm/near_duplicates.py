@@ -8,8 +8,9 @@ their weighted Jaccard similarity, and a long text needs few hashes for each ele
 
 Texts that agree in all coordinates of a band share a bucket. No bucket is expanded
 into pairs: its members are compared with one hub, the member that most texts agree
-with, which is the original in a group of altered copies. Only members unlike the
-hub go on to the next rounds, with more hubs each. Every comparison is exact.
+with, which is the original in a group of altered copies. Only members that no chain
+of links joins to the hub go on to the next rounds, where they meet more of the
+bucket. Every comparison is exact.
 """
 
 from __future__ import annotations
@@ -171,23 +172,27 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     known = store(members.groupBy("row").agg(F.sum("n").alias("known")))
     needed = store(texts.join(known.select("row"), "row"))
     one, other = needed.withColumnRenamed("text", "one"), needed.select(F.col("row").alias("hub"), F.col("text").alias("other"))
-    waiting, links, n_hubs = store(members.select("band", "row").join(known, "row")), None, 1
+    members = store(members.join(known, "row"))
+    hubs = members.groupBy("band").agg(F.max_by("row", F.struct("known", "row")).alias("hub"))
+    waiting, links, groups, n_hubs = members.select("band", "row", "n"), None, None, 1
     while not waiting.isEmpty():
-        hubs = store(waiting.groupBy("band", F.pmod(F.xxhash64("row"), F.lit(n_hubs)).alias("part"))
-                     .agg(F.max(F.struct("known", "row")).alias("hub")).select("band", F.col("hub.row").alias("hub")))
-        pairs = store(waiting.join(hubs, "band").where("row != hub"))
+        pairs = store(waiting.join(store(hubs), "band").where("row != hub"))
         judged = store(pairs.select("row", "hub").distinct().join(one, "row").join(other, "hub")
                        .select("row", "hub", (_similarity(words)("one", "other") >= similarity).alias("alike")))
         found = judged.where("alike").select(F.col("row").alias("a"), F.col("hub").alias("b"))
         links = found if links is None else links.unionAll(found)
-        # Hubs have met their whole bucket; who is like one of them belongs to it.
-        waiting = store(pairs.join(judged, ["row", "hub"]).groupBy("band", "row").agg(
-            F.max("known").alias("known"), F.max("alike").alias("alike")).where("not alike").drop("alike")
-            .join(hubs.withColumnRenamed("hub", "row"), ["band", "row"], "left_anti"))
-        n_hubs *= 8
+        groups = connected(links, store)
+        # Who is not yet in one group with all hubs of a bucket meets more of its members, in the end all.
+        of = lambda name: groups.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+        apart = F.coalesce("row_root", "row") != F.coalesce("hub_root", "hub")
+        waiting = store(pairs.where(F.col("n") > n_hubs).join(of("row"), "row", "left").join(of("hub"), "hub", "left")
+                        .where(apart).select("band", "row", "n").distinct())
+        n_hubs *= 16
+        picked = F.pmod(F.xxhash64("row", "band"), F.col("n")) < n_hubs
+        hubs = members.where(picked).join(waiting.select("band").distinct(), "band", "left_semi").select("band", F.col("row").alias("hub"))
     classes = signed.join(nodes, ["print", "print_2"]).select("row", "node")
-    if links is not None:
-        classes = classes.join(connected(links, store), "node", "left").select("row", F.coalesce("root", "node").alias("node"))
+    if groups is not None:
+        classes = classes.join(groups, "node", "left").select("row", F.coalesce("root", "node").alias("node"))
     names = numbered.select(F.col("id").alias("node"), F.col(f"row.{key}").alias("class_id"))
     classes = classes.join(names, "node").select(F.col("row").alias("id"), "class_id", (F.col("row") == F.col("node")).alias("first"))
     return numbered.join(classes, "id", "left").select(
