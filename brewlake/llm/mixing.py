@@ -45,11 +45,11 @@ def split_budget(leaves: DataFrame, levels: list[str], weights: dict[tuple, floa
             F.sum("room").alias("room"), F.first("given").alias("given")).withColumn("weight", weight)
         siblings = Window.partitionBy(*levels[: depth - 1], "able").orderBy("fill", *levels[:depth])
         node = node.withColumn("able", (F.col("weight") > 0) & (F.col("room") > 0)).withColumn(
-            "fill", F.when(F.col("able"), F.col("room") / F.col("weight")).otherwise(0.0))
+            "fill", F.when(F.col("able"), F.try_divide("room", "weight")).otherwise(0.0))
         before = F.coalesce(F.sum("room").over(siblings.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         after = F.sum("weight").over(siblings.rowsBetween(Window.currentRow, Window.unboundedFollowing))
         # Children fill up from the one with least room for its weight; the level stays where the first does not.
-        node = node.withColumn("level", (F.col("given") - before) / after)
+        node = node.withColumn("level", F.try_divide(F.col("given") - before, after))
         level = F.max(F.when(F.col("fill") > F.col("level"), F.col("level"))).over(siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         share = F.when(~F.col("able"), 0.0).otherwise(F.least("room", F.coalesce(level, F.lit(float("inf"))) * F.col("weight")))
         node = node.withColumn("share", share).select(*levels[:depth], "share")
@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, levels: dict, weights: dict[tuple, float], *, s
     sizes = spark.read.parquet(f"{root}/sizes")
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     budget = int((leaves.agg(F.sum("tokens")).first()[0] or 0) * share)
-    whole = F.when(F.col("tokens") > 0, F.floor(F.col("target") / F.col("tokens") + 1e-9)).otherwise(0).cast("int")
+    whole = F.when(F.col("tokens") > 0, F.floor(F.try_divide("target", "tokens") + 1e-9)).otherwise(0).cast("int")
     split_budget(leaves, names, weights, budget, max_epochs).select(
         *names, whole.alias("whole"), F.greatest(F.col("target") - whole * F.col("tokens"), F.lit(0.0)).alias("left")).write.parquet(f"{root}/targets")
     targets = spark.read.parquet(f"{root}/targets")
