@@ -7,10 +7,11 @@ as text), keys are matched case-sensitively, and ``to_json`` of a VARIANT writes
 keys sorted at every depth with nulls kept.
 
 Spark's JSON parsers accept trailing text after a value (``{"a": 1} xyz``).
-To recognise exactly one JSON value, the text is wrapped in ``[`` ``]`` before
-parsing: a lone value then parses to a one-element array, while trailing
-garbage, a second value or truncation makes the wrapped text invalid or
-longer.  A valid single value is an object exactly when its first non-blank
+To recognise exactly one JSON value, the text is wrapped as ``[text, "marker"]``
+before parsing: only after a lone value is the marker the second and last element;
+trailing garbage, a second value or truncation moves or loses it.  Of a repeated
+key the last value counts, as in most parsers; reading payloads turns on the
+session setting for that.  A valid single value is an object exactly when its first non-blank
 character is ``{`` (an array: ``[``), which avoids inspecting the parsed value.
 
 Parsing is the expensive step, so the helpers that parse add a column in a
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OBJECT_START = r"^[ \t\r\n]*\{"
+_MARKER = "end of value"
 _ARRAY_START = r"^[ \t\r\n]*\["
 
 
@@ -36,8 +38,9 @@ def _with_single(df: DataFrame, text: str, out: str, start_pattern: str | None)
     it starts as ``start_pattern`` requires), else null.  The wrapped parse is
     its own column, referenced twice, so it runs once per row."""
     wrapped = out + "__wrapped"
-    df = df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]"))))
-    single = F.try_variant_get(F.col(wrapped), "$[1]", "variant").isNull()
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_MARKER}"]'))))
+    single = (F.try_variant_get(F.col(wrapped), "$[1]", "string") == _MARKER) & F.try_variant_get(F.col(wrapped), "$[2]", "variant").isNull()
     if start_pattern is not None:
         single = single & F.col(text).rlike(start_pattern)
     value = F.when(single, F.try_variant_get(F.col(wrapped), "$[0]", "variant"))

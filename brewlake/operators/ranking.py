@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlake.session import checkpoint_root
+
 
 def rank_rows(df: DataFrame, keys: list[Column], descending: list[bool]) -> DataFrame:
     """Add ``position`` ranking ``df`` by ``keys`` (each ascending or descending,
@@ -25,7 +27,9 @@ def rank_rows(df: DataFrame, keys: list[Column], descending: list[bool]) -> Data
     tagged = df.select("*", *[k.alias(n) for k, n in zip(keys, names)])
     order = [F.col(n).desc_nulls_last() if d else F.col(n).asc_nulls_last() for n, d in zip(names, descending)]
     distinct = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
-    ranged = distinct.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    # Stored once: the ranges come from a sample, and two samples could cut differently.
+    checkpoint_root(df.sparkSession)
+    ranged = distinct.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_before", F.coalesce(F.sum("_rows").over(inside), F.lit(0)))
     totals = local.groupBy("_range").agg(F.sum("_rows").alias("_total"))

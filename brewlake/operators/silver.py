@@ -16,7 +16,7 @@ from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.functions.json import field_text, with_json_object
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def to_double(text: Column) -> Column:

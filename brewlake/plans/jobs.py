@@ -239,10 +239,6 @@ def outage_windows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ops_history_compact(spark: SparkSession, root: str) -> DataFrame:
-    return ops.current_events(_t(spark, root, "execution_events"))
-
-
 # ---- sources ---------------------------------------------------------------
 
 def scan_json_array(spark: SparkSession, root: str) -> DataFrame:

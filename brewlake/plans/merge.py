@@ -9,16 +9,16 @@ The store keeps three tables under its root; ``run_starts`` and ``current`` are
 written as new numbered version folders and published by appending to a
 progress log only after every write succeeded:
 
-* ``versions``: the best version per (key, run_id), partitioned by landing date.  Run
+* ``versions``: the best version per (key, run_id) of each merge.  Run
   starts may still move while late rows arrive (in a stream, in any order), so
   the best version of every run is kept, not only the overall winner;
 * ``run_starts``: the earliest parsed ingest time per run;
 * ``current``: the typed current table (the query result) with each winner's
   ordering key.
 
-The progress log records which batches (landing dates or stream batch ids)
-each version contains, so a merge that stopped half-way is redone on restart
-and a merged batch is never merged twice.
+The progress log records which batches each version contains, so a merge that
+stopped half-way is redone on restart.  A landing date is known by a digest of its
+rows: it is skipped while it is unchanged, and merged again when rows were added.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from brewlake.functions.json import with_json_object
 from brewlake.operators.bronze import run_starts as bronze_run_starts
 from brewlake.operators.silver import has_key, type_survivors, typed_fields, with_payload_key
 from brewlake.plans.storage import try_read
+from brewlake.sources.tables import BRONZE
 
 VERSION_SCHEMA = T.StructType(
     [
@@ -98,10 +99,9 @@ def _typed_winners(versions: DataFrame, starts: DataFrame, contract: DatasetCont
 class CurrentSilverStore:
     """A stored current-silver table merged batch by batch.
 
-    * ``versions`` (partitioned by ``landing_date``): the best version per key
-      and run; a merge rewrites only the landing dates present in the batch.
-      Readers take the per-key maximum, so a (key, run) also found under
-      another date is harmless.
+    * ``versions/v=N``: the best version per key and run of merge ``N``'s rows.
+      Readers take the per-key maximum, so a (key, run) found in several
+      merges is harmless, and no merge rewrites what others stored.
     * ``run_starts/v=N``: one row per run.
     * ``current/v=N``: the typed current rows with each winner's ordering key.
       When no run's start moved, the new current table is the per-key maximum
@@ -156,8 +156,6 @@ class CurrentSilverStore:
             return None
         prev = self.latest_version()
         new = (prev or 0) + 1
-        batch_runs = bronze.select("run_id").distinct()
-        batch_dates = bronze.select("landing_date").distinct()
 
         # Run starts: a small table, one row per run.
         starts = run_starts(bronze)
@@ -174,25 +172,16 @@ class CurrentSilverStore:
                 o.join(n, "run_id").where(~F.col("o.run_start").eqNullSafe(F.col("n.run_start"))).limit(1).count() > 0
             )
 
-        # Versions of the batch's landing dates, merged with what those dates
-        # held before; other dates are not rewritten.
-        versions = run_versions(bronze, self.contract)
-        stored = try_read(self.spark, self._path("versions"), VERSION_SCHEMA)
-        if stored is not None:
-            before = stored.join(F.broadcast(batch_dates), "landing_date", "left_semi").select(*versions.columns)
-            order = F.struct("source_ref", "ingest_seq", "raw_payload", "landing_date")
-            versions = (
-                versions.unionByName(before)
-                .groupBy("_key", "run_id").agg(F.max(order).alias("_v")).select("_key", "run_id", "_v.*")
-            )
-        (versions.hint("rebalance", "landing_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("landing_date").parquet(self._path("versions")))
-        all_versions = self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("versions"))
+        # The batch's own versions go to a folder of their own, so that a merge
+        # that stops half-way leaves earlier history as it was.
+        run_versions(bronze, self.contract).write.mode("overwrite").parquet(self._path("versions", new))
+        batch_versions = self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("versions", new))
 
         if prev is None or moved:
-            current = _typed_winners(all_versions, starts, self.contract)
+            stored = self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("versions")).where(F.col("v") <= new)
+            current = _typed_winners(stored.drop("v"), starts, self.contract)
         else:
-            fresh = _typed_winners(all_versions.join(batch_runs, "run_id", "left_semi"), starts, self.contract)
+            fresh = _typed_winners(batch_versions, starts, self.contract)
             row = F.struct("_w", F.struct(*[c for c in fresh.columns if c not in ("_key", "_w")]).alias("_t"))
             old = self._current_rows(prev).select(*fresh.columns)
             current = (
@@ -210,15 +199,19 @@ def upsert_landing_dates(
     contract: DatasetContract = BREWERIES,
 ) -> DataFrame:
     """Merge stored bronze into the current table one group of landing dates at
-    a time (all pending dates in one merge by default), skipping dates already
-    merged, and return the current table."""
+    a time (all pending dates in one merge by default), skipping dates whose rows
+    were all merged before, and return the current table."""
     store = CurrentSilverStore(spark, store_root, contract)
-    if landing_dates is None:
-        landing_dates = [r[0] for r in bronze.select("landing_date").distinct().orderBy("landing_date").collect()]
-    done = {r[0] for r in store.merged_batches().collect()}
-    pending = [d for d in landing_dates if f"date={d}" not in done]
+    if landing_dates is not None:
+        bronze = bronze.where(F.col("landing_date").isin(*landing_dates))
+    digest = F.sum(F.xxhash64(*[f.name for f in BRONZE.fields]).cast("decimal(38,0)"))
+    found = bronze.groupBy("landing_date").agg(F.concat_ws(
+        "/", F.concat(F.lit("date="), "landing_date"), F.count(F.lit(1)), digest).alias("batch"))
+    pending = found.join(store.merged_batches(), "batch", "left_anti").orderBy("landing_date").collect()
+    if landing_dates is not None:
+        pending.sort(key=lambda r: landing_dates.index(r.landing_date))
     step = dates_per_merge or max(len(pending), 1)
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
-        store.merge(bronze.where(F.col("landing_date").isin(*group)), [f"date={d}" for d in group])
+        store.merge(bronze.where(F.col("landing_date").isin(*[r.landing_date for r in group])), [r.batch for r in group])
     return store.current()

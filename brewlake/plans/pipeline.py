@@ -236,11 +236,6 @@ def run_from_file(
     return run_batch(spark, bronze, layout, settings, _file_provenance(spark, files, run_id), contract)
 
 
-# Above this many fallback runs, the run list is not broadcast for the
-# run-by-sample product; the sample side is used as the build side instead.
-BROADCAST_RUNS_LIMIT = 100_000
-
-
 def run_from_api(
     spark: SparkSession,
     pages: DataFrame,
@@ -272,9 +267,7 @@ def run_from_api(
         "run_id", "source_ref", F.col("seq").alias("ingest_seq"), "element"
     )
     sample_runs = decisions.where(F.col("source_type") == "sample").select("run_id")
-    n_sample_runs = sample_runs.count()
-    runs_side = F.broadcast(sample_runs) if n_sample_runs <= BROADCAST_RUNS_LIMIT else sample_runs
-    sample_records = sample_batch(files).crossJoin(runs_side).select("run_id", "source_ref", "ingest_seq", "element")
+    sample_records = sample_batch(files).crossJoin(sample_runs).select("run_id", "source_ref", "ingest_seq", "element")
     records = api_records.unionByName(sample_records).join(run_info.select("run_id", "landing_date"), "run_id")
     bronze = bronze_envelope(records, ingested_at=settings.clock)
 

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from brewlake.functions.time import parse_utc_timestamp
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "", "emptyValue": ""}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true", "nullValue": "", "emptyValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

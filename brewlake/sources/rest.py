@@ -2,7 +2,7 @@
 
 A Python Data Source: pages ``1..max_pages`` are split into ranges, one input
 partition per range, and each partition fetches its pages on an executor,
-retrying a failed page ``retries`` times.  Every request becomes one row of the
+retrying a page that failed or is no JSON array ``retries`` times.  Every request becomes one row of the
 page log (``source_pages`` schema), failures included, so the serial paging
 outcome (closing page, records below it) is decided afterwards by
 :func:`brewlake.sources.paged.page_fetch_stats` over the log.  Pages beyond the
@@ -10,14 +10,15 @@ closing page are fetched too (at most ``max_pages``); their rows are kept in
 the log and ignored by the paging rule.
 
 Options: ``base_url``, ``run_id``, ``per_page`` (200), ``max_pages`` (25),
-``retries`` (1), ``timeout`` seconds (30), ``pages_per_partition`` (5), and
-``url_template`` (``{base_url}?page={page}&per_page={per_page}``).  Any URL
+``retries`` (1), ``timeout`` seconds (30), ``pages_per_partition`` (5), ``headers``
+(a JSON object, added to ``Accept`` and ``User-Agent``), and ``url_template`` (``{base_url}?page={page}&per_page={per_page}``).  Any URL
 scheme ``urllib`` opens works, ``file://`` included.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from brewlake.sources.tables import SOURCE_PAGES
 
 DEFAULT_TEMPLATE = "{base_url}?page={page}&per_page={per_page}"
+DEFAULT_HEADERS = {"Accept": "application/json", "User-Agent": "brewlake"}
 
 
 class PageRange(InputPartition):
@@ -41,7 +43,7 @@ def request_id(run_id: str, page: int, attempt: int) -> int:
     return int.from_bytes(digest, "big")
 
 
-def fetch_once(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
+def fetch_once(url: str, timeout: float, headers: dict[str, str] | None = None) -> tuple[int | None, str | None, str | None]:
     """(http_status, error, body) of one GET; status is 200 for a readable
     non-HTTP URL, None on timeouts and unreachable URLs."""
     import socket
@@ -49,7 +51,7 @@ def fetch_once(url: str, timeout: float) -> tuple[int | None, str | None, str |
     import urllib.request
 
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
+        with urllib.request.urlopen(urllib.request.Request(url, headers=headers or {}), timeout=timeout) as resp:
             body = resp.read().decode("utf-8", errors="replace")
             status = getattr(resp, "status", None) or 200
             return status, (None if status == 200 else f"HTTP {status}"), body
@@ -62,6 +64,14 @@ def fetch_once(url: str, timeout: float) -> tuple[int | None, str | None, str |
         return None, f"request failed: {exc}", None
 
 
+def _is_array(body: str | None) -> bool:
+    """Whether a body can be read; one that cannot is worth another try."""
+    try:
+        return isinstance(json.loads(body or ""), list)
+    except ValueError:
+        return False
+
+
 class PagedRestReader(DataSourceReader):
     def __init__(self, options: dict):
         self.base_url = options["base_url"]
@@ -72,6 +82,7 @@ class PagedRestReader(DataSourceReader):
         self.timeout = float(options.get("timeout", 30))
         self.step = max(1, int(options.get("pages_per_partition", 5)))
         self.template = options.get("url_template", DEFAULT_TEMPLATE)
+        self.headers = DEFAULT_HEADERS | json.loads(options.get("headers", "{}"))
 
     def partitions(self):
         return [PageRange(p, min(p + self.step - 1, self.max_pages)) for p in range(1, self.max_pages + 1, self.step)]
@@ -80,12 +91,12 @@ class PagedRestReader(DataSourceReader):
         for page in range(partition.first, partition.last + 1):
             url = self.template.format(base_url=self.base_url, page=page, per_page=self.per_page)
             for attempt in range(1, self.retries + 2):
-                status, error, body = fetch_once(url, self.timeout)
+                status, error, body = fetch_once(url, self.timeout, self.headers)
                 yield (
                     request_id(self.run_id, page, attempt), self.run_id, "api", self.base_url, page, self.per_page,
                     self.max_pages, attempt, status, error, body, datetime.now(timezone.utc),
                 )
-                if status == 200:
+                if status == 200 and _is_array(body):
                     break
 
 
@@ -113,6 +124,7 @@ def fetch_pages(
     timeout: float = 30.0,
     pages_per_partition: int = 5,
     url_template: str = DEFAULT_TEMPLATE,
+    headers: dict[str, str] | None = None,
 ) -> DataFrame:
     """The page-log rows of one fetch run, fetched in parallel."""
     spark.dataSource.register(PagedRestDataSource)
@@ -126,6 +138,7 @@ def fetch_pages(
         .option("timeout", timeout)
         .option("pages_per_partition", pages_per_partition)
         .option("url_template", url_template)
+        .option("headers", json.dumps(headers or {}))
         .load()
     )
 

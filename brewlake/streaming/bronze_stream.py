@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.plans.merge import CurrentSilverStore
 from brewlake.sources.tables import BRONZE
+from brewlake.streaming.state import batch_tag
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -44,7 +45,7 @@ def stream_bronze_to_silver(
     store = CurrentSilverStore(spark, store_root, contract)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        version = store.merge(batch, [f"batch={batch_id}"])
+        version = store.merge(batch, [batch_tag(checkpoint, batch_id)])
         if with_counts and version is not None:
             current_counts(store.current(), contract).write.mode("overwrite").parquet(
                 f"{store.root}/counts/v={version}"

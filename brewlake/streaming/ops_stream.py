@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from brewlake.operators.alerts import alert_rows, volume_drops
 from brewlake.operators.ops import EVENT_COLUMNS, newest_struct, with_event_time
 from brewlake.sources.tables import EXECUTION_EVENTS
-from brewlake.streaming.state import VersionedState
+from brewlake.streaming.state import VersionedState, batch_tag
 
 
 def _fold_rows(events: DataFrame) -> DataFrame:
-    """Per run: the newest row (as a struct) and the number of rows."""
-    return with_event_time(events).groupBy("run_id").agg(
+    """Per run and source file: the newest row (as a struct) and the number of
+    rows.  A file arrives whole, so one that is read again changes nothing."""
+    return with_event_time(events).groupBy("run_id", "file").agg(
         F.max(newest_struct()).alias("e"), F.count(F.lit(1)).alias("n")
     )
 
 
 def _expand(state: DataFrame) -> DataFrame:
+    state = state.groupBy("run_id").agg(F.max("e").alias("e"), F.sum("n").alias("n"))
     return state.select(*[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS], "e.event_time", F.col("n").alias("events_for_run"))
 
 
@@ -37,15 +39,15 @@ class OpsHistoryState:
         self.spark = spark
         self._schema = None
 
-    def fold(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch={batch_id}"
+    def fold(self, batch: DataFrame, tag: str) -> None:
+        """Add a batch of events, each with the ``file`` it came from."""
         if self.state.seen(tag):
             return
         rows = _fold_rows(batch)
         prev_v = self.state.latest()
         if prev_v is not None:
             prev = self.spark.read.parquet(self.state.path("runs", prev_v))
-            rows = rows.unionByName(prev).groupBy("run_id").agg(F.max("e").alias("e"), F.sum("n").alias("n"))
+            rows = rows.unionByName(prev).groupBy("run_id", "file").agg(F.max("e").alias("e"), F.max("n").alias("n"))
         v = self.state.next_version()
         rows.write.mode("overwrite").parquet(self.state.path("runs", v))
         current = _expand(self.spark.read.parquet(self.state.path("runs", v)))
@@ -55,7 +57,7 @@ class OpsHistoryState:
     def current(self) -> DataFrame:
         v = self.state.latest()
         if v is None:
-            return _expand(_fold_rows(self.spark.createDataFrame([], EXECUTION_EVENTS)))
+            return _expand(_fold_rows(self.spark.createDataFrame([], EXECUTION_EVENTS).withColumn("file", F.lit(""))))
         return _expand(self.spark.read.parquet(self.state.path("runs", v)))
 
     def alerts(self) -> DataFrame:
@@ -76,7 +78,8 @@ def stream_ops_history(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     reader = reader.options(**(source_options or {}))
     query = (
-        reader.parquet(source).writeStream.foreachBatch(state.fold)
+        reader.parquet(source).select("*", F.col("_metadata.file_path").alias("file"))
+        .writeStream.foreachBatch(lambda batch, batch_id: state.fold(batch, batch_tag(checkpoint, batch_id)))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -11,6 +11,8 @@ pages of those runs, and replaces those runs' records.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from brewlake.functions.json import canonical_json, record_key
 from brewlake.plans.storage import try_read
 from brewlake.sources.paged import delivered_records, page_outcomes, page_fetch_stats
 from brewlake.sources.tables import SOURCE_PAGES
+from brewlake.streaming.state import batch_tag
 
 RECORDS_SCHEMA = T.StructType(
     [
@@ -59,12 +62,14 @@ class PageIngestState:
     def records_path(self) -> str:
         return f"{self.root}/records"
 
-    def fold(self, batch: DataFrame, batch_id: int) -> None:
+    def fold(self, batch: DataFrame, tag: str) -> None:
         # Each batch's rows land in their own folder: a replayed batch overwrites it.
-        batch.write.mode("overwrite").parquet(f"{self.pages_path}/batch={batch_id}")
+        folder = hashlib.sha256(tag.encode()).hexdigest()
+        batch.write.mode("overwrite").parquet(f"{self.pages_path}/batch={folder}")
         touched = batch.where(F.col("source_type") == "api").select("run_id").distinct()
-        stored = self.spark.read.schema(SOURCE_PAGES).parquet(self.pages_path).dropDuplicates(["request_id"])
-        pages = stored.join(touched, "run_id", "left_semi")
+        stored = self.spark.read.schema(SOURCE_PAGES).parquet(self.pages_path)
+        # Only the touched runs' pages are compared for repeats.
+        pages = stored.join(touched, "run_id", "left_semi").dropDuplicates(["request_id"])
         done = settled_runs(pages, self.max_attempts)
         complete = page_fetch_stats(pages).where(F.col("outcome") == "complete").select("run_id")
         emit = done.join(complete, "run_id", "left_semi")
@@ -93,7 +98,7 @@ def stream_page_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     reader = reader.options(**(source_options or {}))
     query = (
-        reader.parquet(source).writeStream.foreachBatch(state.fold)
+        reader.parquet(source).writeStream.foreachBatch(lambda batch, batch_id: state.fold(batch, batch_tag(checkpoint, batch_id)))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -17,6 +17,12 @@ from brewlake.plans.storage import try_read
 PROGRESS = T.StructType([T.StructField("batch", T.StringType()), T.StructField("version", T.LongType())])
 
 
+def batch_tag(checkpoint: str, batch_id: int) -> str:
+    """A batch's name in the progress log.  Batch numbers start anew with each
+    checkpoint, so the checkpoint is part of the name."""
+    return f"{checkpoint.rstrip('/')}#{batch_id}"
+
+
 class VersionedState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
