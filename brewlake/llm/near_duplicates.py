@@ -8,9 +8,10 @@ their weighted Jaccard similarity, and a long text needs few hashes for each ele
 
 Texts that agree in all coordinates of a band share a bucket. No bucket is expanded
 into pairs: its members are compared with one hub, the member that most texts agree
-with, which is the original in a group of altered copies. Only members that no chain
-of links joins to the hub go on to the next rounds, where they meet more of the
-bucket. Every comparison is exact.
+with, which is the original in a group of altered copies. Members that no chain of
+links joins to the hub then meet the whole bucket, block by block: a task counts the
+common elements of all texts of two blocks at once, as a product of matrices, and
+returns a link or less for each text. Every comparison is exact.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ BANDS, BAND_ROWS = 24, 4
 _COORDINATES = BANDS * BAND_ROWS
 #: Darts for each text in the first throw: enough to fill nearly all coordinates.
 _DARTS = 6.5 * _COORDINATES
+#: Texts meet in blocks of about so many bytes; a text counts as a kilobyte more than it has.
+_BLOCK_BYTES = 1 << 19
+#: Columns of the matrices that common elements are counted with.
+_COLUMNS = 4096
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 #: Cumulative Poisson(1) probabilities: how many darts hit one cell for each unit of rank.
 _POISSON = np.cumsum([np.exp(-1.0) / np.prod(np.arange(1.0, k + 1)) for k in range(12)])
@@ -122,6 +127,38 @@ def _similarity(size: int):
     return similarity.asNondeterministic()
 
 
+def _meet(size: int, similarity: float):
+    def meet(group: pa.Table) -> pa.Table:
+        """Compare the waiting texts of a group with all its texts. Returns each text
+        that links join to one of a smaller row, with the smallest such row."""
+        rows, at = np.unique(group["row"].to_numpy(), return_index=True)
+        waits = np.searchsorted(rows, np.unique(group["row"].to_numpy()[group["waits"].to_numpy()]))
+        parts = [(elements, doc + first) for first, _, elements, doc in _sets(group["text"].combine_chunks().take(pa.array(at)), size)]
+        element, doc = (np.concatenate(x) for x in zip(*parts, strict=True))
+        total = np.bincount(doc, minlength=len(rows))
+        _, column, count = np.unique(element, return_inverse=True, return_counts=True)
+        # Elements of one text only are common to none; the others get the first columns.
+        column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[column]
+        order = np.argsort(column)
+        column, doc = column[order], doc[order]
+        both = np.zeros((len(waits), len(rows)))
+        for low in range(0, int(column[-1]) + 1, _COLUMNS):
+            part = slice(*np.searchsorted(column, [low, low + _COLUMNS]))
+            holds = np.zeros((len(rows), _COLUMNS), np.float32)
+            holds[doc[part], column[part] - low] = 1
+            both += holds[waits] @ holds.T
+        alike = both / (total[waits][:, None] + total - both) >= similarity
+        alike[np.arange(len(waits)), waits] = True
+        root, before = rows, None
+        while before is None or (root != before).any():
+            before, lowest = root, np.where(alike, root, rows[-1]).min(1)
+            root = np.minimum(root, np.where(alike, lowest[:, None], rows[-1]).min(0))
+        moved = root < rows
+        return pa.table({"a": rows[moved], "b": root[moved]})
+
+    return meet
+
+
 def connected(links: DataFrame, store) -> DataFrame:
     """The smallest node that each node of ``links (a, b)`` is connected with, as
     ``(node, root)``. Stars are drawn around small neighbours, in turns towards larger
@@ -143,6 +180,22 @@ def connected(links: DataFrame, store) -> DataFrame:
         before = now
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """Deal bucket ``members (band, row, size, waits)`` out to groups ``(band, i, j)``:
+    block i of those that wait meets block j of all. Of buckets with the same members
+    one is enough."""
+    blocks = lambda size: F.ceil(F.sum(size) / _BLOCK_BYTES)
+    buckets = members.groupBy("band").agg(
+        F.bit_xor(F.xxhash64("row")).alias("who"), F.count("*").alias("many"),
+        blocks(F.when(F.col("waits"), F.col("size"))).alias("n_i"), blocks("size").alias("n_j")).where("n_i > 0")
+    buckets = buckets.groupBy("who", "many").agg(F.min(F.struct("band", "n_i", "n_j")).alias("bucket")).select("bucket.*")
+    dealt = members.join(buckets, "band")
+    block = lambda n: F.pmod(F.xxhash64("row"), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    return dealt.where("waits").select("band", "row", "waits", block("n_i").alias("i"), each("n_j").alias("j")).unionAll(
+        dealt.select("band", "row", F.lit(False).alias("waits"), each("n_i").alias("i"), block("n_j").alias("j")))
+
+
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group texts whose sets of ``words``-word runs have a Jaccard similarity of
     ``similarity`` or more, directly or through others.
@@ -170,29 +223,26 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     shared = store(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     members = store(banded.join(shared, "band"))
     known = store(members.groupBy("row").agg(F.sum("n").alias("known")))
-    needed = store(texts.join(known.select("row"), "row"))
-    one, other = needed.withColumnRenamed("text", "one"), needed.select(F.col("row").alias("hub"), F.col("text").alias("other"))
-    members = store(members.join(known, "row"))
-    hubs = members.groupBy("band").agg(F.max_by("row", F.struct("known", "row")).alias("hub"))
-    waiting, links, groups, n_hubs = members.select("band", "row", "n"), None, None, 1
-    while not waiting.isEmpty():
-        pairs = store(waiting.join(store(hubs), "band").where("row != hub"))
-        judged = store(pairs.select("row", "hub").distinct().join(one, "row").join(other, "hub")
-                       .select("row", "hub", (_similarity(words)("one", "other") >= similarity).alias("alike")))
-        found = judged.where("alike").select(F.col("row").alias("a"), F.col("hub").alias("b"))
-        links = found if links is None else links.unionAll(found)
-        groups = connected(links, store)
-        # Who is not yet in one group with all hubs of a bucket meets more of its members, in the end all.
-        of = lambda name: groups.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-        apart = F.coalesce("row_root", "row") != F.coalesce("hub_root", "hub")
-        waiting = store(pairs.where(F.col("n") > n_hubs).join(of("row"), "row", "left").join(of("hub"), "hub", "left")
-                        .where(apart).select("band", "row", "n").distinct())
-        n_hubs *= 16
-        picked = F.pmod(F.xxhash64("row", "band"), F.col("n")) < n_hubs
-        hubs = members.where(picked).join(waiting.select("band").distinct(), "band", "left_semi").select("band", F.col("row").alias("hub"))
+    needed = store(texts.join(known, "row").withColumn("size", F.octet_length("text") + 1000))
+    members = store(members.join(needed.select("row", "known", "size"), "row"))
+    hubs = store(members.groupBy("band").agg(F.max_by("row", F.struct("known", "row")).alias("hub")))
+    pairs = store(members.select("band", "row", "n").join(hubs, "band").where("row != hub"))
+    one, other = needed.select("row", F.col("text").alias("one")), needed.select(F.col("row").alias("hub"), F.col("text").alias("other"))
+    judged = store(pairs.select("row", "hub").distinct().join(one, "row").join(other, "hub")
+                   .select("row", "hub", (_similarity(words)("one", "other") >= similarity).alias("alike")))
+    groups = connected(judged.where("alike").select(F.col("row").alias("a"), F.col("hub").alias("b")), store)
+    # Who is not in one group with the hub of a bucket of three or more waits for its other members.
+    of = lambda name: groups.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    apart = F.coalesce("row_root", "row") != F.coalesce("hub_root", "hub")
+    waiting = (pairs.where("n > 2").join(of("row"), "row", "left").join(of("hub"), "hub", "left")
+               .where(apart).select("band", "row", F.lit(True).alias("waits")))
+    found = store(_meetings(store(members.where("n > 2").join(waiting, ["band", "row"], "left")))
+                  .join(needed.select("row", "text"), "row").groupBy("band", "i", "j")
+                  .applyInArrow(_meet(words, similarity), "a long, b long"))
+    if not found.isEmpty():
+        groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(found), store)
     classes = signed.join(nodes, ["print", "print_2"]).select("row", "node")
-    if groups is not None:
-        classes = classes.join(groups, "node", "left").select("row", F.coalesce("root", "node").alias("node"))
+    classes = classes.join(groups, "node", "left").select("row", F.coalesce("root", "node").alias("node"))
     names = numbered.select(F.col("id").alias("node"), F.col(f"row.{key}").alias("class_id"))
     classes = classes.join(names, "node").select(F.col("row").alias("id"), "class_id", (F.col("row") == F.col("node")).alias("first"))
     return numbered.join(classes, "id", "left").select(
