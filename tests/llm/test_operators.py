@@ -63,7 +63,22 @@ def test_repeats_match_brute_force(docs):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_near_duplicates_match_brute_force(docs):
+@pytest.fixture(scope="module")
+def family(spark):
+    """One text, altered more and more: many of its copies are alike to others but not to the text itself."""
+    import tempfile
+
+    rnd, base = random.Random(8), [f"w{k}" for k in range(90)]
+    texts = [" ".join(f"x{rnd.random()}" if rnd.random() < k / 3000 else w for w in base) for k in range(150)]
+    path = tempfile.mkdtemp(prefix="brewlake-family-") + "/docs"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+@pytest.mark.parametrize("table, block_bytes", [("docs", 1 << 19), ("family", 1 << 19), ("family", 20_000)])
+def test_near_duplicates_match_brute_force(request, monkeypatch, table, block_bytes):
+    monkeypatch.setattr("brewlake.llm.near_duplicates._BLOCK_BYTES", block_bytes)
+    docs = request.getfixturevalue(table)
     rows = docs.collect()
     sets = [frozenset(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))) if (w := _words(r.text)) else None for r in rows]
     group = list(range(len(rows)))
