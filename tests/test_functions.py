@@ -40,6 +40,25 @@ def test_array_elements_and_canonical_form(spark):
     assert v.select(canonical_json("v")).first()[0] == '{"a":{"c":"é","d":null},"b":1}'
 
 
+def test_numbers_keep_their_digits(spark):
+    long_id = "1234567890" * 4
+    texts = [
+        (f'{{"id": {long_id}, "a": "1.50, \\" 2,", "b": [1e5, -0.0, {{"c": 1.50}}]}}',
+         f'{{"a":"1.50, \\" 2,","b":[1e5,-0.0,{{"c":1.50}}],"id":{long_id}}}'),
+        ("-5.0", "-5.0"), ("01", None), ("{1: 2}", None), ("[1 2]", None), ('{"a": 1.}', None), ("- 1", None),
+    ]
+    rows = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(texts)], "k int, raw string")
+    got = with_json_value(rows, "raw", "v").orderBy("k").select(canonical_json("v"), field_text("v", "id"), field_text("v", "b")).collect()
+    assert [r[0] for r in got] == [want for _, want in texts]
+    assert got[0][1:] == (long_id, '[1e5,-0.0,{"c":1.50}]')
+
+
+def test_array_elements_of_every_kind(spark):
+    rows = spark.createDataFrame([('[1.0, null, "1.0", {"a": 1, "a": 2.50}, [3]]',), ("[1]] x",), ("[1],[2]",), ("[01]",)], "body string")
+    got = with_json_array(rows, "body", "a").select(F.transform("a", canonical_json)).collect()
+    assert [r[0] for r in got] == [["1.0", "null", '"1.0"', '{"a":2.50}', "[3]"], None, None, None]
+
+
 def test_timestamp_rule(spark):
     cases = [
         ("2024-03-01T00:01:47.206314+00:00", datetime(2024, 3, 1, 0, 1, 47, 206314)),

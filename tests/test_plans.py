@@ -38,8 +38,8 @@ def test_silver_parses_once_per_row_and_shuffles_once(spark, sf001):
     physical = text.split("\n\n")[0]
     assert physical.count("Exchange") == 1
     # One parse before the shuffle (the key) and one after it (the survivors).
-    assert text.count("parseJson(concat([, raw_payload") == 1
-    assert text.count("parseJson(concat([, _v") == 1
+    assert text.count("parseJson(concat([, regexp_replace(raw_payload") == 1
+    assert text.count("parseJson(concat([, regexp_replace(_v") == 1
 
 
 def test_landing_date_filter_prunes_partitions(spark, sf001, scratch):
@@ -75,4 +75,4 @@ def test_no_json_parse_inside_a_filter(spark, sf001, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for line in plan.splitlines():
         if "Filter" in line:
-            assert "parseJson" not in line, line[:200]
+            assert "parseJson" not in line and "from_json" not in line, line[:200]
