@@ -28,7 +28,8 @@ from brewlake.plans import storage
 from brewlake.plans.storage import Layout
 from brewlake.session import checkpoint_root
 from brewlake.sources.json_array import rejected_bodies, sample_batch
-from brewlake.sources.paged import delivered_records, source_fallback
+from brewlake.sources.paged import delivered_records, page_fetch_stats, page_outcomes, source_fallback
+from brewlake.sources.rest import append_page_log, fetch_pages, read_page_log
 from brewlake.sources.tables import PROVENANCE
 
 GATE_MODES = ("report", "raise", "block")
@@ -70,6 +71,7 @@ def critical_failures_per_run(stats: DataFrame, contract: DatasetContract) -> Da
 def run_batch(
     spark: SparkSession,
     bronze: DataFrame,
+    runs: DataFrame,
     layout: Layout,
     settings: RunSettings,
     provenance: DataFrame | None = None,
@@ -77,17 +79,15 @@ def run_batch(
 ) -> DataFrame:
     """Land ``bronze`` (one or many runs) and build every layer for its runs.
 
+    ``runs`` names the batch's runs and their ``landing_date``.
     ``provenance`` has ``run_id`` plus the nine provenance columns; runs
-    without a row get nulls.  Returns one summary row per run, read from what
-    was stored."""
+    without a row get nulls.  The batch is computed once, for its landing; all
+    later steps read the stored layers.  Returns one summary row per run."""
     checkpoint_root(spark)
-    # The batch is read by several actions below; keep it once rather than
-    # recomputing the fetch, parse and explode for each (lineage stays intact
-    # for recovery).
-    bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
     storage.write_bronze(bronze, layout.bronze, layout.bronze_format)
-    dates = bronze.select("landing_date").distinct()
-    runs = bronze.select("run_id").distinct()
+    # One short row per calendar day: small enough to broadcast at any scale,
+    # so that only these dates' folders are read.
+    dates = runs.select("landing_date").distinct()
     stored = (
         storage.read_bronze(spark, layout.bronze, layout.bronze_format)
         .join(F.broadcast(dates), "landing_date", "left_semi")
@@ -111,21 +111,22 @@ def run_batch(
                "names": sorted(c for c in CRITICAL_CHECKS if row[c])}
     if verdict["runs"] == 0:
         stats.unpersist()
-        bronze.unpersist()
-        raise EmptyBatchError("the batch has no records; only its (empty) bronze dates were touched")
+        raise EmptyBatchError("the batch has no records; nothing was written")
     failing_runs, failing_names = verdict["failing_runs"], verdict["names"] or []
 
-    silver = silver_table(stored, contract).persist(StorageLevel.MEMORY_AND_DISK)
+    silver = silver_table(stored, contract)
     gold = gold_counts(silver, settings.clock, contract)
-    blocked = settings.gate_mode == "block" and failing_runs > 0
-    publish = silver
-    if blocked:
-        passing = critical.where(F.col("critical_failures") == 0).select("run_id")
-        publish = silver.join(passing, "run_id", "left_semi")
-    if not blocked or verdict["runs"] > failing_runs:
-        storage.write_silver(publish, layout.silver, contract)
-        stored_silver = storage.read_silver(spark, layout.silver, contract)
-        storage.write_gold(gold_counts(stored_silver, settings.clock, contract), layout.gold)
+    if settings.gate_mode == "block" and failing_runs > 0:
+        if verdict["runs"] > failing_runs:
+            passing = critical.where(F.col("critical_failures") == 0).select("run_id")
+            storage.write_silver(silver.join(passing, "run_id", "left_semi"), layout.silver, contract)
+            published = storage.read_silver(spark, layout.silver, contract)
+            storage.write_gold(gold_counts(published, settings.clock, contract), layout.gold)
+    else:
+        storage.write_silver(silver, layout.silver, contract)
+        silver = storage.read_silver(spark, layout.silver, contract)
+        storage.write_gold(gold_counts(silver, settings.clock, contract), layout.gold)
+        gold = storage.read_gold(spark, layout.gold, contract)
 
     checks = quality_rows(stats, gold, settings.clock, contract)
     storage.write_ops(checks, layout.quality)
@@ -172,7 +173,7 @@ def run_batch(
         "source_type",
     )
     summary = summary.checkpoint()
-    for cached in (stats, silver, bronze, events):
+    for cached in (stats, events):
         cached.unpersist()
     if failing_runs and settings.gate_mode in ("raise", "block"):
         raise QualityGateError("Critical quality checks failed: " + ", ".join(failing_names))
@@ -233,7 +234,8 @@ def run_from_file(
         raise EmptyBatchError("the sample batch has no records; nothing was written")
     bronze = bronze_envelope(batch, landing_date, run_id, settings.clock)
     list_rejected(files, layout, landing_date)
-    return run_batch(spark, bronze, layout, settings, _file_provenance(spark, files, run_id), contract)
+    runs = spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(landing_date).alias("landing_date"))
+    return run_batch(spark, bronze, runs, layout, settings, _file_provenance(spark, files, run_id), contract)
 
 
 def run_from_api(
@@ -248,9 +250,14 @@ def run_from_api(
     """The whole flow for every API fetch run of the page log at once.
 
     Complete runs land the records they delivered; failed or empty runs land
-    the sample batch when fallback is allowed, and write nothing otherwise.
+    the sample batch when fallback is allowed, and write nothing otherwise: their
+    count and gate columns are null.
     Landing date: the UTC date of the run's first request."""
-    decisions = source_fallback(pages, mode, fallback_allowed).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    # One row per page and per run: kept, so that bodies are parsed once to judge
+    # the pages and once more for the records of complete runs.
+    outcomes = page_outcomes(pages).checkpoint()
+    decisions = source_fallback(pages, mode, fallback_allowed, outcomes).checkpoint()
     api_pages = pages.where(F.col("source_type") == "api")
     run_info = api_pages.groupBy("run_id").agg(
         F.date_format(F.to_utc_timestamp(F.min("fetched_at"), F.current_timezone()), "yyyy-MM-dd").alias("landing_date"),
@@ -263,7 +270,7 @@ def run_from_api(
     )
 
     api_runs = decisions.where(F.col("source_type") == "api").select("run_id")
-    api_records = delivered_records(pages).join(api_runs, "run_id", "left_semi").select(
+    api_records = delivered_records(pages, outcomes).join(api_runs, "run_id", "left_semi").select(
         "run_id", "source_ref", F.col("seq").alias("ingest_seq"), "element"
     )
     sample_runs = decisions.where(F.col("source_type") == "sample").select("run_id")
@@ -276,10 +283,42 @@ def run_from_api(
         .crossJoin(F.broadcast(sample_files))
         .select("run_id", *[f.name for f in PROVENANCE.fields])
     )
-    summary = run_batch(spark, bronze, layout, settings, provenance, contract)
-    out = decisions.drop("error").join(summary.drop("source_type"), "run_id", "left")
+    landing = decisions.where(F.col("source_type").isNotNull() & (F.col("records_fetched") > 0)).select("run_id")
+    runs = run_info.join(landing, "run_id", "left_semi").select("run_id", "landing_date").checkpoint()
+    if runs.isEmpty():
+        nothing = [F.lit(None).cast("bigint").alias(c) for c in ("source_rows", "silver_rows", "gold_rows", "critical_failures")]
+        out = decisions.select("*", *nothing, F.lit(None).cast("string").alias("gate_status"))
+    else:
+        summary = run_batch(spark, bronze, runs, layout, settings, provenance, contract)
+        out = decisions.drop("error").join(summary.drop("source_type"), "run_id", "left")
     return out.select(
         "run_id", "requested_source_mode", "source_type", "fallback_used", "fallback_reason", "pages_requested",
         "pages_with_data", "records_fetched", "source_rows", "silver_rows", "gold_rows", "critical_failures",
         "gate_status",
     )
+
+
+def fetch_and_run(
+    spark: SparkSession,
+    base_url: str,
+    run_id: str,
+    max_pages: int,
+    page_log: str,
+    layout: Layout,
+    settings: RunSettings,
+    fallback_allowed: bool = True,
+    contract: DatasetContract = BREWERIES,
+    **fetch_options,
+) -> DataFrame:
+    """Fetch an API once, append the answers to the page log stored at ``page_log``,
+    and run the whole flow for this fetch from the log.
+
+    Sample files in the log serve as fallback.  The result is that of
+    :func:`run_from_api` with ``truncated``: whether ``max_pages`` ended the fetch
+    before the API's last page.  ``fetch_options`` go to
+    :func:`brewlake.sources.rest.fetch_pages`."""
+    append_page_log(fetch_pages(spark, base_url, run_id, max_pages=max_pages, **fetch_options), page_log)
+    stored = read_page_log(spark, page_log)
+    pages = stored.where((F.col("run_id") == run_id) | (F.col("source_type") == "file"))
+    summary = run_from_api(spark, pages, layout, settings, fallback_allowed=fallback_allowed, contract=contract)
+    return summary.join(page_fetch_stats(pages).select("run_id", "truncated"), "run_id")

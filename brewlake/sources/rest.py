@@ -9,7 +9,7 @@ outcome (closing page, records below it) is decided afterwards by
 closing page are fetched too (at most ``max_pages``); their rows are kept in
 the log and ignored by the paging rule.
 
-Options: ``base_url``, ``run_id``, ``per_page`` (200), ``max_pages`` (25),
+Options: ``base_url``, ``run_id``, ``max_pages``, ``per_page`` (200),
 ``retries`` (1), ``timeout`` seconds (30), ``pages_per_partition`` (5), ``headers``
 (a JSON object, added to ``Accept`` and ``User-Agent``), and ``url_template`` (``{base_url}?page={page}&per_page={per_page}``).  Any URL
 scheme ``urllib`` opens works, ``file://`` included.
@@ -77,7 +77,7 @@ class PagedRestReader(DataSourceReader):
         self.base_url = options["base_url"]
         self.run_id = options["run_id"]
         self.per_page = int(options.get("per_page", 200))
-        self.max_pages = int(options.get("max_pages", 25))
+        self.max_pages = int(options["max_pages"])
         self.retries = int(options.get("retries", 1))
         self.timeout = float(options.get("timeout", 30))
         self.step = max(1, int(options.get("pages_per_partition", 5)))
@@ -118,8 +118,8 @@ def fetch_pages(
     spark: SparkSession,
     base_url: str,
     run_id: str,
+    max_pages: int,
     per_page: int = 200,
-    max_pages: int = 25,
     retries: int = 1,
     timeout: float = 30.0,
     pages_per_partition: int = 5,
@@ -146,3 +146,8 @@ def fetch_pages(
 def append_page_log(pages: DataFrame, path: str) -> None:
     """Append fetched rows to a stored page log (fetch once, replay many times)."""
     pages.write.mode("append").parquet(path)
+
+
+def read_page_log(spark: SparkSession, path: str) -> DataFrame:
+    """A stored page log."""
+    return spark.read.schema(SOURCE_PAGES).parquet(path)
