@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from brewlake.llm.sampling import bounded_sample, fold
+from brewlake.llm.sampling import fold, sample_of_each
 from brewlake.llm.text import Block, blocks, find_words
 
 UNKNOWN = "und"
@@ -77,11 +77,13 @@ def _counts(batches):
 
 def train_languages(labelled: DataFrame, *, key: str, text: str = "text", lang: str = "lang",
                     sample_rows: int = 20_000) -> LanguageModel:
-    """Learn from a sample of about ``sample_rows`` rows (chosen by ``key``) whose
-    text and language are not null. The model holds 65,536 weights a language.
-    Without any such row the model knows no language."""
-    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    sample = bounded_sample(known, key, sample_rows).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
+    """Learn from the rows whose text and language are not null: of each language
+    all rows, or about ``sample_rows`` (chosen by ``key``) if it has more. A rare
+    language is thus learned in full however many rows the others have. The model
+    holds 65,536 weights a language. Without any such row it knows no language."""
+    known = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    sample = sample_of_each(known, "key", "lang", sample_rows).select("text", "lang")
     counts = (sample.mapInArrow(_counts, "lang string, slot int, n long")
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow())
     languages, code = np.unique(np.array(counts["lang"].to_pylist(), object).astype(str), return_inverse=True)

@@ -18,3 +18,11 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     if total <= limit:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(_FINE)) < int(limit / total * _FINE))
+
+
+def sample_of_each(rows: DataFrame, key: str, kind: str, limit: int) -> DataFrame:
+    """About ``limit`` of the rows of each value of ``kind``, chosen by a hash of
+    ``key``; all rows of a value that has fewer. Rows without a value are left out."""
+    sizes = rows.groupBy(kind).agg(F.count(F.lit(1)).alias("n_of_kind"))
+    place = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(_FINE)) / _FINE
+    return rows.join(F.broadcast(sizes), kind).where(place * F.col("n_of_kind") < limit).drop("n_of_kind")

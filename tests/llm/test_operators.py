@@ -165,6 +165,15 @@ def test_languages_of_mixed_text(spark):
     assert {r.f.lang for r in rows.select(language_column(rows, nothing).alias("f")).collect()} == {UNKNOWN}
 
 
+def test_rare_language_is_learned_beside_a_common_one(spark):
+    rows = [(k, "the house and the garden with water", "en") for k in range(3000)] + [(3000, "das schöne Haus und der große Garten", "de")]
+    train = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = train_languages(train, key="doc_id", sample_rows=20)
+    assert model.languages == ["de", "en"]
+    found = train.where("doc_id >= 2999").select("lang", language_column(train, model).alias("f")).collect()
+    assert [r.f.lang for r in found] == [r.lang for r in found]
+
+
 def test_quality_on_held_out_rows(spark):
     rnd = random.Random(4)
     rows = [(k, _text(rnd, 30) if k % 2 else " ".join(w + "!!" for w in _text(rnd, 30).upper().split()), k % 2) for k in range(200)]
