@@ -5,9 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from brewlake.llm import perplexity
 from brewlake.llm.decontaminate import contamination, remove_contaminated
 from brewlake.llm.language import UNKNOWN, language_column, train_languages
 from brewlake.llm.mixing import mix_sources
@@ -140,6 +143,41 @@ def test_model_scores_count_exactly_and_beat_token_counts(docs):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_language_has_scores_of_its_own(spark):
+    rnd = random.Random(6)
+    rows = [(12 * n + k, " ".join(f"{chr(97 + k)}{rnd.randrange(10)}" for _ in range(200)), f"lang{k}") for n in range(4) for k in range(12)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    scored = score_texts(data, F.col("doc_id") < 36, group="lang").where("doc_id >= 36").collect()
+    # All twelve languages have ten equally common words, so none may cost much more than another.
+    assert len(scored) == 12 and max(r.score for r in scored) - min(r.score for r in scored) < 20
+
+
+def test_bits_after_word_beginnings_are_counted_exactly_over_ranges():
+    rnd = random.Random(7)
+    count = {"".join(rnd.choice("abé") for _ in range(rnd.randrange(9))).encode(): rnd.randrange(4) for _ in range(900)}
+    ranked = sorted(count)
+    ranges = [pa.table({"token": pa.array(ranked[k : k + 50], pa.binary()), "n": [count[t] for t in ranked[k : k + 50]]}) for k in range(0, len(ranked), 50)]
+    rows = pa.concat_tables([perplexity._count_contexts(r) for r in ranges])
+    every = [perplexity._summed(*(rows.filter(pc.equal(rows["word"], word))[c].to_numpy().astype(kind) for c, kind in
+                                  (("context", np.uint64), ("byte", np.uint8), ("n", float)))) for word in (False, True)]
+    model = perplexity._start(perplexity._bit_counts(every[0]), every[1])
+    bits = {t: "".join(f"{b:08b}" for b in t + b" ") for t in ranked}
+    want = Counter()
+    for t in ranked:
+        for k in range(len(bits[t])):
+            want[bits[t][: k + 1]] += count[t]
+    for r in ranges:
+        parts = perplexity._read(r["token"].combine_chunks())
+        words = perplexity._range_counts(model, parts, r["n"].to_numpy().astype(float))
+        (part,), tokens = parts, r["token"].to_pylist()
+        start = np.flatnonzero(np.diff(part.token, prepend=-1))
+        for k, (key, _) in enumerate(perplexity._bits(part.data, part.contexts)):
+            zero, one = perplexity._look_up(words, key[3])
+            for at, which in enumerate(part.token):
+                before = bits[tokens[which]][: 8 * (at - start[which]) + k]
+                assert (zero[at], one[at]) == (want[before + "0"], want[before + "1"])
+
+
 def test_top_scores_match_brute_force(spark):
     rnd = np.random.default_rng(2)
     vectors = {k: rnd.integers(-20, 20, 8).tolist() for k in range(300)} | {300: [1] * 8, 301: [1] * 8}
