@@ -5,7 +5,8 @@ no rule fits, a template decides. Per host, paths form a tree of segments. Numbe
 and other variable parts become wildcards first. Then sibling branches whose share of
 blocked pages does not differ more than chance allows are merged into one wildcard.
 A template is rejected if nearly all of its labelled pages are blocked, smoothed so
-that a few pages prove nothing. Pages that a rule decides serve as labels.
+that a few pages prove nothing. Labels are given with the pages; a page without one
+is labelled by its rule, if any fits.
 
 Only built-in Spark functions run here.
 """
@@ -80,15 +81,21 @@ def template_verdicts(pages: DataFrame, root: str, *, min_purity: float = 0.9, p
     return spark.read.parquet(f"{root}/verdicts")
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], *, url: str = "url", **options) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], *, url: str = "url", blocked: str | None = None, **options) -> DataFrame:
     """Each row of ``pages`` as struct ``row`` with ``host``, ``path``, ``rule`` (null
     if none fits), ``template`` and ``verdict``: ``block`` or ``allow``. Addresses
     that are null or without ``://`` have an empty host and path, which is a template
-    like others. Repeated rows are judged alike and count as often as they occur."""
+    like others. Repeated rows are judged alike and count as often as they occur.
+
+    ``blocked`` may name a column of labels (true or 1, false or 0, null for none), from
+    which templates are learned. A rule still decides the pages that it fits."""
     host, path = url_parts(url)
     split = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
     split = split.withColumn("found", longest_rule(rules, "host", "path")).withColumn("template", template("path"))
-    labelled = split.select("host", "template", F.when(F.col("found").isNotNull(), (F.col("found.verdict") == "block").cast("int")).alias("blocked"))
+    label = F.when(F.col("found").isNotNull(), (F.col("found.verdict") == "block").cast("int"))
+    if blocked is not None:
+        label = F.coalesce(F.col("row")[blocked].cast("int"), label)
+    labelled = split.select("host", "template", label.alias("blocked"))
     learned = template_verdicts(labelled, job_root(pages.sparkSession, "urls"), **options)
     return split.join(learned, ["host", "template"], "left").select(
         "row", "host", "path", "found.rule", F.col("general").alias("template"), F.coalesce("found.verdict", "verdict").alias("verdict"))

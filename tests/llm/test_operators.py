@@ -243,3 +243,11 @@ def test_url_rules_and_templates(spark):
     assert found == {
         urls[0]: ("a.net", "/x", "net/", "block"), urls[1]: ("www.ok.net", "/en/1", "ok.net/en/", "allow"), urls[2]: ("ok.net", "", None, "allow"),
         urls[3]: ("other.com", "/a/b", None, "allow"), None: ("", "", None, "allow"), urls[5]: ("", "", None, "allow"), urls[6]: ("notok.net.com", "/x", None, "allow")}
+
+
+@pytest.mark.parametrize("folder", ["/"])
+def test_url_templates_are_learned_from_labels(spark, folder):
+    rows = [(f"http://a.com{folder}{kind}/{k}", kind == "spam" if k else None) for kind in ("spam", "news") for k in range(20)]
+    judged = judge_urls(spark.createDataFrame(rows, "url string, blocked boolean"), [], blocked="blocked")
+    found = {r.url: r.verdict for r in judged.where("row.blocked is null").select("row.url", "verdict").collect()}
+    assert found == {f"http://a.com{folder}spam/0": "block", f"http://a.com{folder}news/0": "allow"}
