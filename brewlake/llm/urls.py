@@ -19,8 +19,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from brewlake.session import job_root
 
-#: Segments below this depth are one wildcard.
-DEPTH = 4
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -49,8 +47,7 @@ def longest_rule(rules: list[Rule], host: str, path: str) -> Column:
 def template(path: str) -> Column:
     """The path's segments with long hex strings and numbers as wildcards."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    general = F.transform(F.slice(segments, 1, DEPTH), lambda s: F.regexp_replace(F.regexp_replace(s, r"[0-9a-fA-F]{12,}", "*"), r"[0-9]+", "*"))
-    return F.when(F.size(segments) > DEPTH, F.concat(general, F.array(F.lit("**")))).otherwise(general)
+    return F.transform(segments, lambda s: F.regexp_replace(F.regexp_replace(s, r"[0-9a-fA-F]{12,}", "*"), r"[0-9]+", "*"))
 
 
 def template_verdicts(pages: DataFrame, root: str, *, min_purity: float = 0.9, prior: float = 1.0, z: float = 2.0, min_branches: int = 3) -> DataFrame:

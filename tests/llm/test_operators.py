@@ -245,7 +245,7 @@ def test_url_rules_and_templates(spark):
         urls[3]: ("other.com", "/a/b", None, "allow"), None: ("", "", None, "allow"), urls[5]: ("", "", None, "allow"), urls[6]: ("notok.net.com", "/x", None, "allow")}
 
 
-@pytest.mark.parametrize("folder", ["/"])
+@pytest.mark.parametrize("folder", ["/", "/a/b/c/d/"])
 def test_url_templates_are_learned_from_labels(spark, folder):
     rows = [(f"http://a.com{folder}{kind}/{k}", kind == "spam" if k else None) for kind in ("spam", "news") for k in range(20)]
     judged = judge_urls(spark.createDataFrame(rows, "url string, blocked boolean"), [], blocked="blocked")
