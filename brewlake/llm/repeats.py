@@ -1,15 +1,11 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-The work is a sparse form of suffix-array construction by prefix doubling.
-Positions are first ranked by the name (a 64-bit hash) of the half-length string
-that starts there, and Spark drops those whose name is unique. Only the others go
-on to the doubled offset, where the pair of names decides.
-
-Not every position takes part in the first round. Each full-length window picks
-one half-length string inside it, the smallest by name; equal windows pick equal
-strings. A run of neighbouring windows that pick the same one is a single row.
-Where all of a run's surroundings are repeated too, the whole run is decided at
-once; only runs at the ends of repeats are compared window by window.
+Strings are compared by fingerprints, in two rounds. Each full-length window picks one
+short string inside it, the smallest by name (a 64-bit hash); equal windows pick equal
+strings. A run of neighbouring windows that pick the same one is a single row, and
+Spark drops the runs whose picked string is unique. Where all of a run's surroundings
+are repeated too, the whole run is decided at once; only runs at the ends of repeats
+are compared window by window.
 """
 
 from __future__ import annotations
@@ -22,6 +18,8 @@ from brewlake.llm.text import BYTE_VALUES, Block, blocks, mix, power_tables
 from brewlake.session import job_root
 
 _PASS_BYTES = 1 << 18
+#: The picked strings are this many times shorter than a window.
+_SHORT = 4
 #: Windows compared by one task in the last round, on average.
 _WINDOWS_PER_TASK = 1_500_000
 
@@ -44,16 +42,16 @@ def _window_runs(block: Block, length: int):
     """Runs of windows with the same picked string: text, first window (from the
     start of the block), number of windows, name of the picked string, name of the
     whole stretch."""
-    half, n = length // 2, len(block.data)
+    short, n = length // _SHORT, len(block.data)
     if n < length:
         none = np.zeros(0, np.int64)
         return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     sums = _sums(block)
-    names = _names(sums, slice(0, n - half + 1), slice(half, None))
+    names = _names(sums, slice(0, n - short + 1), slice(short, None))
     # The low bits hold the place, so that the smallest value is the leftmost smallest name.
     bits = np.uint64(n.bit_length())
     low = (names >> bits << bits) | np.arange(len(names), dtype=np.uint64)
-    width, span = length - half + 1, 1
+    width, span = length - short + 1, 1
     while 2 * span <= width:
         low = np.minimum(low[:-span], low[span:])
         span *= 2
@@ -125,7 +123,7 @@ def _repeated_windows(group: pa.Table) -> pa.Table:
     return pa.table({"row": rows[keep], "start": starts[keep], "windows": np.ones(keep.sum(), np.int64)})
 
 
-def _cutter(length: int):
+def _cutter(length: int, words: int):
     @F.arrow_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         data = texts.cast(pa.large_binary()).fill_null(b"")
@@ -139,6 +137,9 @@ def _cutter(length: int):
                 reach = np.maximum.accumulate(end)
                 first = np.concatenate([[True], start[1:] > reach[:-1]])
                 begins, ends = start[first], reach[np.append(first[1:], True)]
+                if words:
+                    enough = np.array([len(text[a:b].split()) >= words for a, b in zip(begins.tolist(), ends.tolist(), strict=True)])
+                    begins, ends = begins[enough], ends[enough]
                 removed, spans = int((ends - begins).sum()), len(begins)
                 kept = b"".join(text[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(text)], strict=True))
                 out.append((kept, len(text), removed, spans))
@@ -151,9 +152,10 @@ def _cutter(length: int):
     return cut.asNondeterministic()
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 400, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, *, length: int = 400, words: int = 0, text: str = "text") -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts
-    anywhere else, in the same text or another. All occurrences go, the first too.
+    anywhere else, in the same text or another. All occurrences go, the first too. A
+    stretch of such bytes that has fewer than ``words`` words stays.
 
     Returns each row as struct ``row`` beside struct ``cut``: the ``kept`` bytes
     (which may end inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``.
@@ -172,7 +174,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, text: str = "text") ->
     texts = numbered.select("row", F.col(f"whole.{text}").alias("text"))
     runs = texts.where(F.octet_length("text") >= length).mapInArrow(
         _find_runs(length), "row long, start long, windows long, name long, stretch long")
-    # First round: names of half the length. A name with different stretches around it is mixed.
+    # First round: picked strings. A name with different stretches around it is mixed.
     names = stored(runs.groupBy("name").agg(
         F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1").select("name", "mixed"), "names")
     repeated = stored(runs.join(names, "name").select("row", "start", "windows", "stretch", "mixed"), "repeated")
@@ -190,7 +192,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, text: str = "text") ->
                .repartition(parts, "part").groupBy("part").applyInArrow(_repeated_windows, "row long, start long, windows long"))
     found = decided.unionAll(windows).groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
     return numbered.join(found, "row", "left").select(
-        F.col("whole").alias("row"), _cutter(length)(F.col(f"whole.{text}"), F.col("found")).alias("cut"))
+        F.col("whole").alias("row"), _cutter(length, words)(F.col(f"whole.{text}"), F.col("found")).alias("cut"))
 
 
 def repeats_report(spark, root: str) -> DataFrame:
