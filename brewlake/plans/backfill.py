@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brewlake.operators.bronze import bronze_envelope
 from brewlake.plans import storage
+from brewlake.plans.keyed import try_read
 from brewlake.session import checkpoint_root
 from brewlake.sources.paged import delivered_records
 
@@ -34,7 +35,7 @@ def backfill_missing_landings(
     appended now.  A second call appends nothing."""
     checkpoint_root(spark)
     landed = bronze.select("run_id")
-    existing = storage.try_read(spark, target_path, storage.BRONZE)
+    existing = try_read(spark, target_path, storage.BRONZE)
     if existing is not None:
         landed = landed.unionByName(existing.select("run_id"))
     new_rows = missing_landings(pages, landed.distinct(), ingested_at).checkpoint()

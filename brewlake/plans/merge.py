@@ -31,7 +31,7 @@ from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.functions.json import with_json_object
 from brewlake.operators.bronze import run_starts as bronze_run_starts
 from brewlake.operators.silver import has_key, type_survivors, typed_fields, with_payload_key
-from brewlake.plans.storage import try_read
+from brewlake.plans.keyed import try_read
 from brewlake.sources.tables import BRONZE
 
 VERSION_SCHEMA = T.StructType(

@@ -5,8 +5,8 @@ fetch run at once): silver, gold and the checks are computed per ``run_id``
 inside single grouped aggregates, so many runs cost one set of Spark jobs, not
 one per run.  The order of writes follows the gate: bronze first, then silver
 and gold (skipped for blocked runs), then check rows, and the run event last,
-so a stored event marks a finished run.  Writes replace only what the batch
-owns (its landing dates, its runs), so rerunning a run id stores the same rows.
+so a stored event marks a finished run.  Writes replace only the batch's runs, so
+other runs stay, and rerunning a run id stores the same rows.
 """
 
 from __future__ import annotations
@@ -119,14 +119,11 @@ def run_batch(
     if settings.gate_mode == "block" and failing_runs > 0:
         if verdict["runs"] > failing_runs:
             passing = critical.where(F.col("critical_failures") == 0).select("run_id")
-            storage.write_silver(silver.join(passing, "run_id", "left_semi"), layout.silver, contract)
-            published = storage.read_silver(spark, layout.silver, contract)
-            storage.write_gold(gold_counts(published, settings.clock, contract), layout.gold)
+            published = storage.write_silver(silver.join(passing, "run_id", "left_semi"), layout.silver, contract)
+            storage.write_gold(gold_counts(published, settings.clock, contract), layout.gold, contract)
     else:
-        storage.write_silver(silver, layout.silver, contract)
-        silver = storage.read_silver(spark, layout.silver, contract)
-        storage.write_gold(gold_counts(silver, settings.clock, contract), layout.gold)
-        gold = storage.read_gold(spark, layout.gold, contract)
+        silver = storage.write_silver(silver, layout.silver, contract)
+        gold = storage.write_gold(gold_counts(silver, settings.clock, contract), layout.gold, contract)
 
     checks = quality_rows(stats, gold, settings.clock, contract)
     storage.write_ops(checks, layout.quality)
@@ -203,7 +200,7 @@ def land_bronze(
     that date; file bodies that are not JSON arrays are listed as rejected."""
     files = pages.where(F.col("source_type") == "file")
     bronze = bronze_envelope(sample_batch(files), landing_date, run_id, ingested_at)
-    storage.write_bronze(bronze, layout.bronze, layout.bronze_format)
+    storage.write_bronze(bronze, layout.bronze, layout.bronze_format, landing_date)
     list_rejected(files, layout, landing_date)
     return storage.read_bronze(spark, layout.bronze, layout.bronze_format).where(F.col("landing_date") == landing_date)
 

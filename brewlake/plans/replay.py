@@ -38,21 +38,19 @@ def bronze_for_dates(bronze: DataFrame, landing_dates=None) -> DataFrame:
 def replay_silver(
     spark: SparkSession, bronze: DataFrame, layout: Layout, landing_dates=None, contract: DatasetContract = BREWERIES
 ) -> DataFrame:
-    """Rebuild silver from stored bronze of the landing date(s) and replace the
-    stored silver; fails before writing when there is no bronze for them."""
+    """Rebuild silver from stored bronze of the landing date(s) and replace these
+    runs' stored silver, or all of it for all dates; fails before writing when there is no bronze for them."""
     rows = bronze_for_dates(bronze, landing_dates)
     if rows.limit(1).count() == 0:
         raise EmptyBatchError(f"no stored bronze for landing date(s) {landing_dates!r}; silver left untouched")
-    storage.write_silver(silver_table(rows, contract), layout.silver, contract)
-    return storage.read_silver(spark, layout.silver, contract)
+    return storage.write_silver(silver_table(rows, contract), layout.silver, contract, whole=landing_dates is None)
 
 
 def replay_gold(spark: SparkSession, layout: Layout, clock: datetime, contract: DatasetContract = BREWERIES) -> DataFrame:
     """Rebuild gold from stored, partitioned silver read with its declared
     schema, and replace the stored gold."""
     silver = storage.read_silver(spark, layout.silver, contract)
-    storage.write_gold(gold_counts(silver, clock, contract), layout.gold)
-    return storage.read_gold(spark, layout.gold, contract)
+    return storage.write_gold(gold_counts(silver, clock, contract), layout.gold, contract, whole=True)
 
 
 def replay_ops(

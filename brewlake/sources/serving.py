@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.time import parse_utc_timestamp
-from brewlake.plans.storage import try_read
+from brewlake.plans.keyed import read_keyed, try_read
 from brewlake.sources.csv_io import read_csv_typed
 from brewlake.sources.tables import EXECUTION_EVENTS, GOLD_SNAPSHOTS, QUALITY_RESULTS
 
@@ -49,7 +49,7 @@ class ServingTables:
 
 def _load_one(spark: SparkSession, root: str, rel: str, schema: T.StructType) -> DataFrame | None:
     base = f"{root.rstrip('/')}/{rel}"
-    df = try_read(spark, base, schema)
+    df = read_keyed(spark, base, "run_id", schema)
     if df is not None:
         return df
     csv_path = base + ".csv"

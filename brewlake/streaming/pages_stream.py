@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.json import canonical_json, record_key
-from brewlake.plans.storage import try_read
+from brewlake.plans.keyed import try_read
 from brewlake.sources.paged import delivered_records, page_outcomes, page_fetch_stats
 from brewlake.sources.tables import SOURCE_PAGES
 from brewlake.streaming.state import batch_tag

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewlake.plans.storage import try_read
+from brewlake.plans.keyed import try_read
 
 PROGRESS = T.StructType([T.StructField("batch", T.StringType()), T.StructField("version", T.LongType())])
 
