@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brewlake.contract import BREWERIES, DatasetContract
 from brewlake.operators.bronze import run_starts
+from brewlake.operators.ops import current_events
 from brewlake.session import checkpoint_root
 from brewlake.operators.ranking import rank_by_group_keys
 from brewlake.operators.silver import has_key, latest_versions, type_survivors, with_payload_key
@@ -73,17 +74,41 @@ def run_key_churn(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> D
     tells new, dropped and retained keys apart.
     """
     landed = bronze.where(F.col("run_id").isNotNull())
-    keyed = with_payload_key(landed, contract)
-    pairs = (
-        keyed.groupBy("run_id", "_key").agg(F.max(has_key(F.col("_key"))).alias("_keyed"))
-        .where("_keyed").select("run_id", "_key")
-    )
     starts = run_starts(landed, "_start")
     ranked = rank_by_group_keys(starts, [F.col("_start").isNull(), F.col("_start"), F.col("run_id")])
     runs = ranked.select("run_id", "position")
     prev = runs.select(F.col("run_id").alias("previous_run_id"), (F.col("position") + 1).alias("position"))
     checkpoint_root(bronze.sparkSession)
     order = runs.join(prev, "position", "left").checkpoint()
+    return _compared_with_previous(landed, order, ["run_id", "position", "previous_run_id"], contract)
+
+
+def stage_key_churn(bronze: DataFrame, events: DataFrame, contract: DatasetContract = BREWERIES) -> DataFrame:
+    """:func:`run_key_churn` within each stage: a run is compared with the landed run
+    just before it of the same ``stage``, that of its current event.
+
+    Runs without an event have no stage and are compared with nothing.  The keys are
+    counted as ``breweries``, ``new_breweries``, ``dropped_breweries`` and
+    ``retained_breweries``.  A stage's window holds one row per run.
+    """
+    landed = bronze.where(F.col("run_id").isNotNull())
+    stages = current_events(events).select("run_id", "stage")
+    in_stage = Window.partitionBy("stage").orderBy(F.col("_start").isNull(), "_start", "run_id")
+    previous = F.when(F.col("stage").isNotNull(), F.lag("run_id").over(in_stage))
+    checkpoint_root(bronze.sparkSession)
+    order = run_starts(landed, "_start").join(stages, "run_id", "left").select("run_id", "stage", previous.alias("previous_run_id")).checkpoint()
+    churn = _compared_with_previous(landed, order, ["run_id", "stage", "previous_run_id"], contract)
+    names = {"keys": "breweries", "new_keys": "new_breweries", "dropped_keys": "dropped_breweries", "retained_keys": "retained_breweries"}
+    return churn.withColumnsRenamed(names)
+
+
+def _compared_with_previous(landed: DataFrame, order: DataFrame, columns: list[str], contract: DatasetContract) -> DataFrame:
+    """For each run of ``order``, its keys and how they differ from those of its ``previous_run_id``."""
+    keyed = with_payload_key(landed, contract)
+    pairs = (
+        keyed.groupBy("run_id", "_key").agg(F.max(has_key(F.col("_key"))).alias("_keyed"))
+        .where("_keyed").select("run_id", "_key")
+    )
     following = order.where(F.col("previous_run_id").isNotNull()).select(
         F.col("previous_run_id").alias("run_id"), F.col("run_id").alias("_next")
     )
@@ -113,6 +138,6 @@ def run_key_churn(bronze: DataFrame, contract: DatasetContract = BREWERIES) -> D
         return F.when(~first, F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
 
     return out.select(
-        "run_id", "position", "previous_run_id", F.coalesce(F.col("keys"), F.lit(0)).cast("bigint").alias("keys"),
+        *columns, F.coalesce(F.col("keys"), F.lit(0)).cast("bigint").alias("keys"),
         compared("new_keys"), compared("dropped_keys"), compared("retained_keys"),
     )

@@ -295,3 +295,24 @@ def run_key_churn(spark: SparkSession, root: str) -> DataFrame:
     from brewlake.operators.history import run_key_churn as churn
 
     return churn(_t(spark, root, "bronze_records"))
+
+
+def stage_key_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed run, breweries new, dropped and retained since the stage's previous run."""
+    from brewlake.operators.history import stage_key_churn as churn
+
+    return churn(_t(spark, root, "bronze_records"), _t(spark, root, "execution_events"))
+
+
+def brewery_master_records(spark: SparkSession, root: str) -> DataFrame:
+    """One best record per brewery from its whole landed history."""
+    from brewlake.operators.master import master_records
+
+    return master_records(_t(spark, root, "bronze_records"))
+
+
+def failure_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Each stage's failed runs as incidents with start, recovery and failed checks."""
+    from brewlake.operators.incidents import failure_incidents as incidents
+
+    return incidents(_t(spark, root, "execution_events"), _t(spark, root, "quality_results"))

@@ -25,12 +25,13 @@ from brewlake.operators.gold import gold_counts
 from brewlake.operators.quality import per_run_key_stats, quality_rows
 from brewlake.operators.silver import silver_table
 from brewlake.plans import storage
+from brewlake.plans.keyed import try_read
 from brewlake.plans.storage import Layout
 from brewlake.session import checkpoint_root
 from brewlake.sources.json_array import rejected_bodies, sample_batch
-from brewlake.sources.paged import delivered_records, page_fetch_stats, page_outcomes, source_fallback
-from brewlake.sources.rest import append_page_log, fetch_pages, read_page_log
-from brewlake.sources.tables import PROVENANCE
+from brewlake.sources.paged import delivered_records, page_outcomes, run_outcomes, source_fallback
+from brewlake.sources.rest import append_page_log, fetch_pages, fetch_requests, get_page, read_page_log
+from brewlake.sources.tables import PROVENANCE, SOURCE_PAGES
 
 GATE_MODES = ("report", "raise", "block")
 OK_DETAILS = "Run finished and all layers were written."
@@ -243,17 +244,19 @@ def run_from_api(
     mode: str = "api",
     fallback_allowed: bool = True,
     contract: DatasetContract = BREWERIES,
+    outcomes: DataFrame | None = None,
 ) -> DataFrame:
     """The whole flow for every API fetch run of the page log at once.
 
     Complete runs land the records they delivered; failed or empty runs land
     the sample batch when fallback is allowed, and write nothing otherwise: their
     count and gate columns are null.
-    Landing date: the UTC date of the run's first request."""
+    Landing date: the UTC date of the run's first request.  ``outcomes``: the log's
+    :func:`page_outcomes`, stored, where they are at hand."""
     checkpoint_root(spark)
     # One row per page and per run: kept, so that bodies are parsed once to judge
     # the pages and once more for the records of complete runs.
-    outcomes = page_outcomes(pages).checkpoint()
+    outcomes = page_outcomes(pages).checkpoint() if outcomes is None else outcomes
     decisions = source_fallback(pages, mode, fallback_allowed, outcomes).checkpoint()
     api_pages = pages.where(F.col("source_type") == "api")
     run_info = api_pages.groupBy("run_id").agg(
@@ -317,5 +320,35 @@ def fetch_and_run(
     append_page_log(fetch_pages(spark, base_url, run_id, max_pages=max_pages, **fetch_options), page_log)
     stored = read_page_log(spark, page_log)
     pages = stored.where((F.col("run_id") == run_id) | (F.col("source_type") == "file"))
-    summary = run_from_api(spark, pages, layout, settings, fallback_allowed=fallback_allowed, contract=contract)
-    return summary.join(page_fetch_stats(pages).select("run_id", "truncated"), "run_id")
+    return run_from_log(spark, pages, layout, settings, fallback_allowed, contract)
+
+
+def run_from_log(
+    spark: SparkSession, pages: DataFrame, layout: Layout, settings: RunSettings, fallback_allowed: bool = True,
+    contract: DatasetContract = BREWERIES,
+) -> DataFrame:
+    """:func:`run_from_api` over a log of live answers, where a page counts as fetched
+    only if its body can be read, with ``truncated``: whether the page cap ended the run."""
+    checkpoint_root(spark)
+    outcomes = page_outcomes(pages, readable=True).checkpoint()
+    summary = run_from_api(spark, pages, layout, settings, fallback_allowed=fallback_allowed, contract=contract, outcomes=outcomes)
+    return summary.join(run_outcomes(outcomes).select("run_id", "truncated"), "run_id")
+
+
+def ingest_runs(
+    spark: SparkSession, requests: DataFrame, samples: DataFrame, page_log: str, layout: Layout, settings: RunSettings,
+    ask=get_page, retries: int = 2, fallback_allowed: bool = True, contract: DatasetContract = BREWERIES,
+) -> DataFrame:
+    """Fetch many runs once and carry them through all layers.
+
+    ``requests``: the runs' :func:`brewlake.sources.rest.page_requests`; ``samples``: the
+    file rows of a page log, used where a fetch fails.  Every answer is appended to the
+    log at ``page_log`` before any layer is built, and runs that the log already holds are
+    not asked for again, so a stopped call can simply be repeated."""
+    stored = try_read(spark, page_log, SOURCE_PAGES)
+    missing = requests if stored is None else requests.join(stored.select("run_id").distinct(), "run_id", "left_anti")
+    if stored is None or not missing.isEmpty():
+        append_page_log(fetch_requests(missing, ask, retries), page_log)
+    answers = read_page_log(spark, page_log).join(requests.select("run_id").distinct(), "run_id", "left_semi")
+    pages = answers.unionByName(samples.where(F.col("source_type") == "file"))
+    return run_from_log(spark, pages, layout, settings, fallback_allowed, contract)

@@ -53,26 +53,12 @@ def replay_gold(spark: SparkSession, layout: Layout, clock: datetime, contract:
     return storage.write_gold(gold_counts(silver, clock, contract), layout.gold, contract, whole=True)
 
 
-def replay_ops(
-    spark: SparkSession,
-    bronze: DataFrame,
-    events: DataFrame,
-    layout: Layout,
-    stage: str,
-    clock: datetime,
-    ok_details: str = OK_DETAILS,
-    fail_details: str = FAIL_DETAILS,
-    contract: DatasetContract = BREWERIES,
+def run_events(
+    stats: DataFrame, silver: DataFrame, gold: DataFrame, events: DataFrame, stage: str, clock: datetime,
+    ok_details: str = OK_DETAILS, fail_details: str = FAIL_DETAILS, contract: DatasetContract = BREWERIES,
 ) -> DataFrame:
-    """Recompute the check rows and one event for every stored run, reusing the
-    provenance (and stage) of the run's current stored event; no source is read.
-    Check rows and events replace only the runs replayed."""
-    checkpoint_root(spark)
-    stats = per_run_key_stats(bronze, contract).persist(StorageLevel.MEMORY_AND_DISK)
-    silver = silver_table(bronze, contract).persist(StorageLevel.MEMORY_AND_DISK)
-    gold = gold_counts(silver, clock, contract)
-    storage.write_ops(quality_rows(stats, gold, clock, contract), layout.quality)
-
+    """One event per run of ``stats``, from its rebuilt layers.  Stage and provenance are
+    those of the run's current stored event; a run without one gets ``stage``."""
     critical = critical_failures_per_run(stats, contract)
     cur = current_events(events).select("run_id", F.col("stage").alias("_stored_stage"), *[f.name for f in PROVENANCE.fields])
     per_run = (
@@ -83,7 +69,7 @@ def replay_ops(
         .join(cur, "run_id", "left")
     )
     failed = F.col("critical_failures") > 0
-    out = per_run.select(
+    return per_run.select(
         F.lit("ops").alias("layer"),
         F.coalesce(F.col("_stored_stage"), F.lit(stage)).alias("stage"),
         F.when(failed, F.lit("failed")).otherwise(F.lit("success")).alias("status"),
@@ -96,6 +82,29 @@ def replay_ops(
         timestamp_literal(clock).alias("event_timestamp_utc"),
         *[F.col(f.name) for f in PROVENANCE.fields],
     )
+
+
+def replay_ops(
+    spark: SparkSession,
+    bronze: DataFrame,
+    events: DataFrame,
+    layout: Layout,
+    stage: str,
+    clock: datetime,
+    ok_details: str = OK_DETAILS,
+    fail_details: str = FAIL_DETAILS,
+    contract: DatasetContract = BREWERIES,
+) -> DataFrame:
+    """Recompute the check rows and one event for every stored run, reusing the
+    provenance (and stage) of the run's current stored event; no source is read.
+    Check rows and events replace only the runs replayed."""
+    checkpoint_root(spark)
+    stats = per_run_key_stats(bronze, contract).persist(StorageLevel.MEMORY_AND_DISK)
+    silver = silver_table(bronze, contract).persist(StorageLevel.MEMORY_AND_DISK)
+    gold = gold_counts(silver, clock, contract)
+    storage.write_ops(quality_rows(stats, gold, clock, contract), layout.quality)
+
+    out = run_events(stats, silver, gold, events, stage, clock, ok_details, fail_details, contract)
     # One row per run, written and returned; checkpointed so the result needs
     # neither a recomputation nor a listing of the ops folder.
     out = out.checkpoint()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewlake.plans import backfill, merge, pipeline, replay, storage
+from brewlake.plans import backfill, merge, pipeline, replay, storage, upkeep
 from brewlake.plans.jobs import CLOCK
 from brewlake.plans.storage import Layout
 from brewlake.session import job_root
@@ -81,6 +81,25 @@ def silver_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merge.upsert_landing_dates(spark, read_table(spark, root, "bronze_records"), store)
 
 
+def resume_unfinished_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Landed runs that lacked gold, checks or a final event, and what was added."""
+    tables = [read_table(spark, root, t) for t in ("bronze_records", "gold_snapshots", "quality_results", "execution_events")]
+    return upkeep.resume_unfinished_runs(spark, *tables, Layout(job_root(spark, "resume")), STAGE, CLOCK)
+
+
+def promote_gold(spark: SparkSession, root: str) -> DataFrame:
+    """The newest gold of each stage that passed its checks, as served."""
+    tables = [read_table(spark, root, t) for t in ("gold_snapshots", "quality_results", "execution_events")]
+    return upkeep.promote_gold(spark, *tables, job_root(spark, "promote_gold"))
+
+
+def refresh_stale_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rebuilt for runs that received rows after it was generated, in a copy of the stored gold."""
+    path = Layout(job_root(spark, "refresh_gold")).gold
+    storage.write_gold(read_table(spark, root, "gold_snapshots"), path, whole=True)
+    return upkeep.refresh_stale_gold(spark, read_table(spark, root, "bronze_records"), path, CLOCK)
+
+
 def scan_csv_ops(spark: SparkSession, root: str) -> DataFrame:
     """Check rows exported as one CSV file and read back typed."""
     path = job_root(spark, "csv_ops") + "/quality_results.csv"

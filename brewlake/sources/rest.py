@@ -21,8 +21,11 @@ import hashlib
 import json
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from brewlake.sources.tables import SOURCE_PAGES
 
@@ -143,6 +146,45 @@ def fetch_pages(
     )
 
 
+def page_requests(runs: DataFrame) -> DataFrame:
+    """One request per page, from 1 to ``max_pages``, of fetch ``runs`` (``run_id``,
+    ``base_url``, ``per_page``, ``max_pages``)."""
+    return runs.select("run_id", "base_url", F.explode(F.sequence(F.lit(1), F.col("max_pages").cast("int"))).alias("page"),
+                       F.col("per_page").cast("int").alias("per_page"), F.col("max_pages").cast("int").alias("max_pages"))
+
+
+def get_page(request: dict, attempt: int, headers: dict[str, str]) -> tuple[int | None, str | None, str | None]:
+    """Ask the API for one page: HTTP status, error text and body."""
+    return fetch_once(DEFAULT_TEMPLATE.format(**request), 30, headers)
+
+
+def fetch_requests(requests: DataFrame, ask=get_page, retries: int = 1, headers: dict[str, str] | None = None) -> DataFrame:
+    """The page-log rows of many runs' :func:`page_requests`, fetched in parallel.
+
+    ``ask`` gets a request (all its columns), the number of the try from 1, and the
+    headers; a page without a readable answer is tried again ``retries`` times.  Every
+    try gives a row.  The result is fetched anew each time it is read: store it first."""
+    sent = DEFAULT_HEADERS | (headers or {})
+    schema = to_arrow_schema(SOURCE_PAGES)
+
+    def fetch(batches):
+        for batch in batches:
+            for k in range(len(batch)):  # one at a time: bodies can be large
+                request, rows = batch.slice(k, 1).to_pylist()[0], []
+                for attempt in range(1, retries + 2):
+                    status, error, body = ask(request, attempt, sent)
+                    run, page = request["run_id"], request["page"]
+                    values = (request_id(run, page, attempt), run, "api", request["base_url"], page, request["per_page"],
+                              request["max_pages"], attempt, status, error, body, datetime.now(timezone.utc))
+                    rows.append(dict(zip(schema.names, values, strict=True)))
+                    if status == 200 and _is_array(body):
+                        break
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    tasks = 4 * requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(tasks, "run_id", "page").mapInArrow(fetch, SOURCE_PAGES)
+
+
 def append_page_log(pages: DataFrame, path: str) -> None:
     """Append fetched rows to a stored page log (fetch once, replay many times)."""
     pages.write.mode("append").parquet(path)

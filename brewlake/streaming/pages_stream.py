@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.json import canonical_json, record_key
-from brewlake.plans.keyed import try_read
+from brewlake.plans.keyed import read_keyed, replace_keys
 from brewlake.sources.paged import delivered_records, page_outcomes, page_fetch_stats
 from brewlake.sources.tables import SOURCE_PAGES
 from brewlake.streaming.state import batch_tag
@@ -77,11 +77,11 @@ class PageIngestState:
             "page", "position", "seq", canonical_json("element").alias("record"),
             record_key("element").alias("record_id"), "run_id",
         )
-        (recs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.records_path))
+        # All touched runs are replaced: one that failed after all loses its records.
+        replace_keys(recs, self.records_path, "run_id", RECORDS_SCHEMA, keys=touched)
 
     def records(self) -> DataFrame:
-        df = try_read(self.spark, self.records_path, RECORDS_SCHEMA)
+        df = read_keyed(self.spark, self.records_path, "run_id", RECORDS_SCHEMA)
         if df is None:
             df = self.spark.createDataFrame([], RECORDS_SCHEMA)
         return df.select("run_id", "page", "position", "seq", "record", "record_id")
