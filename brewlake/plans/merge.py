@@ -14,7 +14,8 @@ progress log only after every write succeeded:
   the best version of every run is kept, not only the overall winner;
 * ``run_starts``: the earliest parsed ingest time per run;
 * ``current``: the typed current table (the query result) with each winner's
-  ordering key.
+  ordering key, in buckets by key.  A merge writes the buckets of its keys anew;
+  the others stay in the files of earlier merges.
 
 The progress log records which batches each version contains, so a merge that
 stopped half-way is redone on restart.  A landing date is known by a digest of its
@@ -23,6 +24,8 @@ rows: it is skipped while it is unchanged, and merged again when rows were added
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +48,7 @@ VERSION_SCHEMA = T.StructType(
     ]
 )
 START_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("run_start", T.TimestampType())])
+BUCKET_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("written", T.LongType())])
 PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.StringType()), T.StructField("version", T.LongType())])
 
 
@@ -103,18 +107,23 @@ class CurrentSilverStore:
       Readers take the per-key maximum, so a (key, run) found in several
       merges is harmless, and no merge rewrites what others stored.
     * ``run_starts/v=N``: one row per run.
-    * ``current/v=N``: the typed current rows with each winner's ordering key.
-      When no run's start moved, the new current table is the per-key maximum
-      of the previous one and the batch's versions, so a merge costs the
-      batch plus the current table, not the whole history.  A run start that
-      moved (a late row arriving after later ones) reorders stored versions,
-      so the current table is then recomputed from all versions.
+    * ``current/v=N/bucket=B``: the typed current rows of a bucket of keys with each
+      winner's ordering key, and ``buckets/v=N``: which merge wrote each bucket of
+      version ``N``.  When no run's start moved, a bucket's new rows are the per-key
+      maximum of its previous ones and the batch's versions, so a merge costs the
+      buckets it touches.  A run start that moved (a late row arriving after later
+      ones) reorders stored versions, so all buckets are then recomputed from all versions.
+    * ``counts/v=N``: entities per dimension group, where merges ask for them: the
+      previous counts, less the touched buckets' old rows, plus their new ones.
+
+    ``buckets`` must stay the same for a store; a bucket should fill a file or a few.
     """
 
-    def __init__(self, spark: SparkSession, root: str, contract: DatasetContract = BREWERIES):
+    def __init__(self, spark: SparkSession, root: str, contract: DatasetContract = BREWERIES, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.contract = contract
+        self.buckets = buckets
 
     def _path(self, table: str, version: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -135,19 +144,59 @@ class CurrentSilverStore:
             return self.spark.createDataFrame([], PROGRESS_SCHEMA).select("batch")
         return prog.select("batch").distinct()
 
-    def _current_rows(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._path("current", version))
+    def _places(self, version: int) -> dict[int, int]:
+        """The merge that wrote each bucket of a version; at most ``buckets`` entries."""
+        rows = self.spark.read.schema(BUCKET_SCHEMA).parquet(self._path("buckets", version)).collect()
+        return {r.bucket: r.written for r in rows}
+
+    def _current_rows(self, version: int, buckets: list[int] | None = None) -> DataFrame | None:
+        """Stored rows of a version, of all its buckets or the given ones; None without any."""
+        places = self._places(version)
+        paths = [f"{self._path('current', v)}/bucket={b}" for b, v in places.items() if buckets is None or b in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def _write_current(self, current: DataFrame, version: int, places: dict[int, int]) -> None:
+        """Write the buckets present in ``current``; ``places`` says where all others are."""
+        path = self._path("current", version)
+        bucketed = current.withColumn("bucket", self._bucket())
+        bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        stored = self.spark.read.schema(bucketed.schema).parquet(path)
+        written = {r.bucket: version for r in stored.select("bucket").distinct().collect()}
+        rows = self.spark.createDataFrame(list((places | written).items()), BUCKET_SCHEMA)
+        rows.coalesce(1).write.mode("overwrite").parquet(self._path("buckets", version))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("_key"), F.lit(self.buckets)).cast("int")
+
+    def counts(self) -> DataFrame | None:
+        """Entities per dimension group of the latest version; None if no merge counted them."""
+        v = self.latest_version()
+        return None if v is None else try_read(self.spark, self._path("counts", v), self._counts_schema())
+
+    def _counts_schema(self) -> T.StructType:
+        return T.StructType([f for f in self.contract.gold_schema().fields if f.name in (*self.contract.dimensions, self.contract.count_column)])
+
+    def _count(self, previous: DataFrame | None, old: DataFrame | None, version: int, touched: list[int] | None) -> None:
+        dims, name = list(self.contract.dimensions), self.contract.count_column
+        changes = [(self._current_rows(version, touched), 1), (old, -1 if previous is not None else 0)]
+        parts = [rows.select(*dims, F.lit(sign).cast("long").alias(name)) for rows, sign in changes if rows is not None and sign]
+        parts += [] if previous is None else [previous.select(*dims, name)]
+        total = reduce(DataFrame.unionAll, parts, self.spark.createDataFrame([], self._counts_schema()).select(*dims, name))
+        counts = total.groupBy(*dims).agg(F.sum(name).alias(name)).where(F.col(name) != 0)
+        counts.write.mode("overwrite").parquet(self._path("counts", version))
 
     def current(self) -> DataFrame:
         v = self.latest_version()
         cols = [f.name for f in self.contract.silver_schema().fields]
-        if v is None:
+        rows = None if v is None else self._current_rows(v)
+        if rows is None:
             return self.spark.createDataFrame([], self.contract.silver_schema())
-        return self._current_rows(v).select(*cols)
+        return rows.select(*cols)
 
-    def merge(self, bronze: DataFrame, batch_ids: list[str]) -> int | None:
+    def merge(self, bronze: DataFrame, batch_ids: list[str], with_counts: bool = False) -> int | None:
         """Merge ``bronze`` (the rows of ``batch_ids``) into the store and
-        publish a new version; returns it (None when all were merged before).
+        publish a new version, with :meth:`counts` if asked for; returns it (None
+        when all were merged before).
         Merging the same rows again changes nothing, so a merge interrupted
         before it was published is simply redone."""
         done = {r[0] for r in self.merged_batches().where(F.col("batch").isin(*batch_ids)).collect()}
@@ -177,18 +226,22 @@ class CurrentSilverStore:
         run_versions(bronze, self.contract).write.mode("overwrite").parquet(self._path("versions", new))
         batch_versions = self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("versions", new))
 
+        touched = old = None
         if prev is None or moved:
             stored = self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("versions")).where(F.col("v") <= new)
             current = _typed_winners(stored.drop("v"), starts, self.contract)
         else:
-            fresh = _typed_winners(batch_versions, starts, self.contract)
-            row = F.struct("_w", F.struct(*[c for c in fresh.columns if c not in ("_key", "_w")]).alias("_t"))
-            old = self._current_rows(prev).select(*fresh.columns)
-            current = (
-                fresh.unionByName(old).groupBy("_key").agg(F.max(row).alias("_m"))
-                .select("_key", "_m._w", "_m._t.*")
-            )
-        current.write.mode("overwrite").parquet(self._path("current", new))
+            touched = [r[0] for r in batch_versions.select(self._bucket()).distinct().collect()]
+            current = _typed_winners(batch_versions, starts, self.contract)
+            old = self._current_rows(prev, touched)
+            if old is not None:
+                row = F.struct("_w", F.struct(*[c for c in current.columns if c not in ("_key", "_w")]).alias("_t"))
+                both = current.unionByName(old.select(*current.columns))
+                current = both.groupBy("_key").agg(F.max(row).alias("_m")).select("_key", "_m._w", "_m._t.*")
+        self._write_current(current, new, {} if touched is None else self._places(prev))
+        if with_counts:
+            previous = None if touched is None else self.counts()
+            self._count(previous, old, new, touched if previous is not None else None)
         log = self.spark.createDataFrame([(b, new) for b in pending], PROGRESS_SCHEMA)
         log.write.mode("append").parquet(self._path("progress"))
         return new

@@ -41,15 +41,11 @@ def stream_bronze_to_silver(
     until no new files are left (``availableNow``); returns the store.
 
     With ``with_counts``, each merge also stores the gold counts of the new
-    current table (``<store_root>/counts/v=N``)."""
+    current table, from the changes it made."""
     store = CurrentSilverStore(spark, store_root, contract)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        version = store.merge(batch, [batch_tag(checkpoint, batch_id)])
-        if with_counts and version is not None:
-            current_counts(store.current(), contract).write.mode("overwrite").parquet(
-                f"{store.root}/counts/v={version}"
-            )
+        store.merge(batch, [batch_tag(checkpoint, batch_id)], with_counts)
 
     query = (
         read_bronze_stream(spark, source, max_files_per_trigger, source_options)
@@ -63,7 +59,5 @@ def stream_bronze_to_silver(
 
 
 def stored_counts(store: CurrentSilverStore) -> DataFrame:
-    v = store.latest_version()
-    if v is None:
-        return store.spark.createDataFrame([], COUNTS_SCHEMA)
-    return store.spark.read.schema(COUNTS_SCHEMA).parquet(f"{store.root}/counts/v={v}")
+    counts = store.counts()
+    return store.spark.createDataFrame([], COUNTS_SCHEMA) if counts is None else counts

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewlake.operators.alerts import alert_rows, volume_drops
 from brewlake.operators.ops import EVENT_COLUMNS, newest_struct, with_event_time
+from brewlake.plans.keyed import read_keyed, replace_keys
 from brewlake.sources.tables import EXECUTION_EVENTS
-from brewlake.streaming.state import VersionedState, batch_tag
 
 
 def _fold_rows(events: DataFrame) -> DataFrame:
@@ -32,39 +33,32 @@ def run_alerts(current: DataFrame, min_ratio: float = 0.70) -> DataFrame:
 
 
 class OpsHistoryState:
-    """Current event per run folded from a stream of events."""
+    """Current event per run folded from a stream of events.  A batch reads and writes
+    only the runs it has events of; folding a batch again changes nothing."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.state = VersionedState(spark, root)
         self.spark = spark
-        self._schema = None
+        self.root = root.rstrip("/")
+        nothing = _fold_rows(spark.createDataFrame([], EXECUTION_EVENTS).withColumn("file", F.lit("")))
+        self._runs, self._alerts = nothing.schema, run_alerts(_expand(nothing)).schema
 
-    def fold(self, batch: DataFrame, tag: str) -> None:
+    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        rows = read_keyed(self.spark, f"{self.root}/{table}", "run_id", schema)
+        return self.spark.createDataFrame([], schema) if rows is None else rows
+
+    def fold(self, batch: DataFrame) -> None:
         """Add a batch of events, each with the ``file`` it came from."""
-        if self.state.seen(tag):
-            return
-        rows = _fold_rows(batch)
-        prev_v = self.state.latest()
-        if prev_v is not None:
-            prev = self.spark.read.parquet(self.state.path("runs", prev_v))
-            rows = rows.unionByName(prev).groupBy("run_id", "file").agg(F.max("e").alias("e"), F.max("n").alias("n"))
-        v = self.state.next_version()
-        rows.write.mode("overwrite").parquet(self.state.path("runs", v))
-        current = _expand(self.spark.read.parquet(self.state.path("runs", v)))
-        run_alerts(current).write.mode("overwrite").parquet(self.state.path("alerts", v))
-        self.state.publish(tag, v)
+        touched = batch.select("run_id").distinct()
+        before = self._read("runs", self._runs).join(touched, "run_id", "left_semi")
+        rows = _fold_rows(batch).unionByName(before).groupBy("run_id", "file").agg(F.max("e").alias("e"), F.max("n").alias("n"))
+        stored = replace_keys(rows, f"{self.root}/runs", "run_id", self._runs)
+        replace_keys(run_alerts(_expand(stored)), f"{self.root}/alerts", "run_id", self._alerts, keys=touched)
 
     def current(self) -> DataFrame:
-        v = self.state.latest()
-        if v is None:
-            return _expand(_fold_rows(self.spark.createDataFrame([], EXECUTION_EVENTS).withColumn("file", F.lit(""))))
-        return _expand(self.spark.read.parquet(self.state.path("runs", v)))
+        return _expand(self._read("runs", self._runs))
 
     def alerts(self) -> DataFrame:
-        v = self.state.latest()
-        if v is None:
-            return run_alerts(self.current())
-        return self.spark.read.parquet(self.state.path("alerts", v))
+        return self._read("alerts", self._alerts)
 
 
 def stream_ops_history(
@@ -79,7 +73,7 @@ def stream_ops_history(
     reader = reader.options(**(source_options or {}))
     query = (
         reader.parquet(source).select("*", F.col("_metadata.file_path").alias("file"))
-        .writeStream.foreachBatch(lambda batch, batch_id: state.fold(batch, batch_tag(checkpoint, batch_id)))
+        .writeStream.foreachBatch(lambda batch, _: state.fold(batch))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()

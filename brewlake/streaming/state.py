@@ -1,55 +1,7 @@
-"""Versioned state tables for ``foreachBatch`` folds.
-
-State is written as numbered version folders; a version becomes visible only
-when its batch id is appended to the progress log, after all its tables were
-written.  A crash between the two leaves an unpublished folder that the replay
-of the same batch overwrites.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from brewlake.plans.keyed import try_read
-
-PROGRESS = T.StructType([T.StructField("batch", T.StringType()), T.StructField("version", T.LongType())])
+"""Names of streamed batches."""
 
 
 def batch_tag(checkpoint: str, batch_id: int) -> str:
-    """A batch's name in the progress log.  Batch numbers start anew with each
-    checkpoint, so the checkpoint is part of the name."""
+    """A batch's name in the progress log of a store.  Batch numbers start anew with
+    each checkpoint, so the checkpoint is part of the name."""
     return f"{checkpoint.rstrip('/')}#{batch_id}"
-
-
-class VersionedState:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version}"
-
-    def _progress(self) -> DataFrame | None:
-        return try_read(self.spark, f"{self.root}/progress", PROGRESS)
-
-    def latest(self) -> int | None:
-        p = self._progress()
-        return None if p is None else p.agg(F.max("version")).first()[0]
-
-    def seen(self, batch: str) -> bool:
-        p = self._progress()
-        return p is not None and p.where(F.col("batch") == batch).limit(1).count() > 0
-
-    def read(self, table: str, schema: T.StructType, version: int | None = None) -> DataFrame | None:
-        v = self.latest() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.schema(schema).parquet(self.path(table, v))
-
-    def next_version(self) -> int:
-        return (self.latest() or 0) + 1
-
-    def publish(self, batch: str, version: int) -> None:
-        self.spark.createDataFrame([(batch, version)], PROGRESS).write.mode("append").parquet(f"{self.root}/progress")

@@ -152,3 +152,24 @@ def test_merge_when_a_late_row_moves_a_run_start(spark, scratch):
     assert store.current().first().name == "b"
     # Merging a batch again changes nothing.
     assert store.merge(spark.createDataFrame(second, BRONZE), ["b2"]) is None
+
+
+def test_small_merge_touches_few_buckets_and_counts_by_changes(spark, sf001, scratch):
+    from brewlake.sources.tables import BRONZE, read_table
+    from brewlake.streaming.bronze_stream import current_counts, stored_counts
+
+    bronze = read_table(spark, sf001, "bronze_records").where(F.col("landing_date") <= "2024-03-10")
+    store = merge.CurrentSilverStore(spark, scratch + "/store", buckets=16)
+    store.merge(bronze, ["all"], with_counts=True)
+    before = store._places(1)
+    # Payloads made up for the test: a new brewery, and a known one that changes its type.
+    known = store.current().where("brewery_type = 'micro'").first().brewery_id
+    later = spark.createDataFrame(
+        [(k, "2024-03-11", "zz", "2024-03-11T00:00:00Z", f'{{"id": "{k}", "brewery_type": "brewpub", "country": "US"}}', "s", n)
+         for n, k in enumerate(["made-up", known])], BRONZE)
+    store.merge(later, ["later"], with_counts=True)
+    changed = {b for b, v in store._places(2).items() if v == 2}
+    assert 1 <= len(changed) <= 2 and {b: v for b, v in store._places(2).items() if b not in changed}.items() <= before.items()
+    want = merge.current_silver(bronze.unionByName(later))
+    assert sorted(store.current().collect(), key=_row_key) == sorted(want.collect(), key=_row_key)
+    assert sorted(stored_counts(store).collect(), key=_row_key) == sorted(current_counts(want).collect(), key=_row_key)
