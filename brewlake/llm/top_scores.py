@@ -15,8 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-#: Queries sent out at a time; one pass over the vectors answers them.
-QUERIES_AT_ONCE = 8192
+from brewlake.llm.vectors import matrix, search_blocks
+
+#: Vectors of one block: at least, and at most.
+_BLOCK_ROWS = 1 << 12, 1 << 17
 _TILE = 256
 
 
@@ -63,36 +65,27 @@ class Index:
         return at, vector, np.einsum("ij,ij->i", queries[at], self.vectors[vector])
 
 
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """Integer vectors as rows; shorter ones are filled up with zeros."""
-    size = lists.value_lengths().to_numpy()
-    out = np.zeros((len(size), max(width, size.max(initial=0))), np.int64)
-    row = np.repeat(np.arange(len(size)), size)
-    out[row, np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)] = lists.flatten().to_numpy()
-    return out
-
+def _index(k: int, width: int):
+    def index(stored: pa.Table):
+        own_ids, whole = stored["id"].to_numpy(), Index(matrix(stored["vector"].combine_chunks(), width, np.int64))
+        order = np.argsort(own_ids, kind="stable")
+        repeats = int(np.unique(own_ids, return_counts=True)[1].max()) - 1  # other rows with a query's key fall out below
 
-def _search(sent, k: int):
-    def search(batches):
-        ids, queries = sent.value
-        for batch in batches:
-            own_ids = batch["id"].to_numpy()
-            vectors = _matrix(batch["vector"].cast(pa.list_(pa.int64())), queries.shape[1])
-            wanted = np.pad(queries, ((0, 0), (0, vectors.shape[1] - queries.shape[1])))
+        def answer(queries: pa.RecordBatch) -> pa.RecordBatch:
+            ids = queries["id"].to_numpy()
             # Each vector's own query, if it is one, is answered without it.
-            order = np.argsort(own_ids, kind="stable")
-            place = np.minimum(np.searchsorted(own_ids[order], ids), len(order) - 1)
+            place = np.minimum(np.searchsorted(own_ids, ids, sorter=order), len(order) - 1)
             own = np.where(own_ids[order][place] == ids, order[place], -1)
-            repeats = np.unique(own_ids, return_counts=True)[1].max(initial=1) - 1  # other rows with a query's key fall out below
-            at, vector, score = Index(vectors).top(wanted, k + int(repeats), own)
+            at, vector, score = whole.top(matrix(queries["vector"], width, np.int64), k + repeats, own)
             keep = ids[at] != own_ids[vector]
             at, vector, score = at[keep], vector[keep], score[keep]
-            # Only a batch's own k best can be among the k best of all.
-            order = np.lexsort((own_ids[vector], -score, at))
-            at, vector, score = at[order], vector[order], score[order]
+            # Only a block's own k best can be among the k best of all.
+            order_ = np.lexsort((own_ids[vector], -score, at))
+            at, vector, score = at[order_], vector[order_], score[order_]
             keep = np.arange(len(at)) - np.searchsorted(at, at) < k
-            yield pa.record_batch({"query_id": ids[at[keep]], "id": own_ids[vector[keep]], "score": score[keep]})
-    return search
+            return pa.record_batch({"query_id": ids[at[keep]], "id": own_ids[vector[keep]], "score": score[keep]})
+        return answer
+    return index
 
 
 def top_scores(vectors: DataFrame, is_query, *, k: int = 20, key: str = "vec_id", vector: str = "vector") -> DataFrame:
@@ -107,21 +100,14 @@ def top_scores(vectors: DataFrame, is_query, *, k: int = 20, key: str = "vec_id"
     """
     usable = vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull())).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
-    queries = vectors.where(is_query).select(F.col(key).cast("long").alias("id")).distinct()
-    context, best, held = vectors.sparkSession.sparkContext, None, {}
-
-    def search(best):
-        ids = np.array(list(held), np.int64)
-        sent = context.broadcast((ids, _matrix(pa.array(list(held.values()), pa.list_(pa.int64())), 1)))
-        found = usable.mapInArrow(_search(sent, k), "query_id long, id long, score long")
-        return found if best is None else best.unionAll(found)
-
-    for row in usable.join(queries, "id").toLocalIterator():
-        held.setdefault(row[0], row[1])
-        if len(held) == QUERIES_AT_ONCE:
-            best, held = search(best), {}
-    if held or best is None:
-        best = search(best)
+    queries = usable.join(vectors.where(is_query).select(F.col(key).cast("long").alias("id")).distinct(), "id").dropDuplicates(["id"])
+    total, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = -(-total // min(max(total // (2 * tasks), _BLOCK_ROWS[0]), _BLOCK_ROWS[1])) or 1
+    # Every query meets every block of vectors; only queries are copied.
+    sent = usable.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(parts)).alias("block"), F.lit(False).alias("is_query")).unionAll(
+        queries.select("id", "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))), F.lit(True)))
+    best = search_blocks(sent, max(tasks, 1), _index(k, width), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))

@@ -178,7 +178,9 @@ def test_bits_after_word_beginnings_are_counted_exactly_over_ranges():
                 assert (zero[at], one[at]) == (want[before + "0"], want[before + "1"])
 
 
-def test_top_scores_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [(1 << 12, 1 << 17), (50, 50)])
+def test_top_scores_match_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr("brewlake.llm.top_scores._BLOCK_ROWS", block_rows)
     rnd = np.random.default_rng(2)
     vectors = {k: rnd.integers(-20, 20, 8).tolist() for k in range(300)} | {300: [1] * 8, 301: [1] * 8}
     rows = [*vectors.items(), (302, None), (303, [1, None]), (None, [1])]
