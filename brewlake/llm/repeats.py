@@ -181,8 +181,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, words: int = 0, text:
     # Second round, for runs in mixed surroundings: whole stretches first, then single windows.
     stretches = stored(repeated.where("mixed").groupBy("stretch").agg(
         F.count("*").alias("n"), F.min_by(F.struct("row", "start", "windows"), F.struct("row", "start")).alias("one")), "stretches")
-    decided = repeated.where("not mixed").select("row", "start", "windows").unionAll(
-        repeated.where("mixed").join(stretches.where("n > 1").select("stretch"), "stretch").select("row", "start", "windows"))
+    # Stored on its own, so that Spark can split the rows of a very common stretch among tasks.
+    common = stored(repeated.where("mixed").join(stretches.where("n > 1").select("stretch"), "stretch").select("row", "start", "windows"), "common")
+    decided = repeated.where("not mixed").select("row", "start", "windows").unionAll(common)
     open_windows = stretches.agg(F.sum("one.windows")).first()[0] or 0
     parts = open_windows // _WINDOWS_PER_TASK + 8
     wanted = stretches.groupBy("one.row").agg(F.collect_list(F.struct(
