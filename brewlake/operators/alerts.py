@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from brewlake.contract import CRITICAL_CHECKS
 from brewlake.functions.time import parse_utc_timestamp, timestamp_literal
 from brewlake.operators.ops import current_events, with_event_time
+from brewlake.session import checkpoint_root
 
 ALERT_COLUMNS = ("alert", "severity", "run_id", "subject", "observed", "threshold", "event_time")
 
@@ -275,15 +276,18 @@ def alert_feed(
     events: DataFrame, quality: DataFrame, gold: DataFrame, schedules: DataFrame,
     as_of: datetime, start: datetime, end: datetime,
 ) -> DataFrame:
-    """All rule outputs in one table, each unchanged."""
+    """All rule outputs in one table, each unchanged.  Rules on current events share one
+    stored copy of them, a row per run, which is its own current event."""
+    checkpoint_root(events.sparkSession)
+    current = current_events(events).select(*events.columns).checkpoint()
     parts = [
-        alert_run_failure(events),
+        alert_run_failure(current),
         alert_critical_quality(quality),
-        alert_volume_drop(events),
-        alert_layer_drop(events, gold),
+        alert_volume_drop(current),
+        alert_layer_drop(current, gold),
         alert_freshness(events, schedules, as_of),
         alert_missing_run(events, schedules, start, end),
-        alert_quality_drift(quality, events),
+        alert_quality_drift(quality, current),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -316,3 +316,17 @@ def failure_incidents(spark: SparkSession, root: str) -> DataFrame:
     from brewlake.operators.incidents import failure_incidents as incidents
 
     return incidents(_t(spark, root, "execution_events"), _t(spark, root, "quality_results"))
+
+
+def gold_history(spark: SparkSession, root: str) -> DataFrame:
+    """Known breweries per landing date, type, country and state."""
+    from brewlake.operators import delivery
+
+    return delivery.gold_history(_t(spark, root, "bronze_records"))
+
+
+def delisted_breweries(spark: SparkSession, root: str) -> DataFrame:
+    """Per brewery, how many runs its sources have made since they last delivered it."""
+    from brewlake.operators import delivery
+
+    return delivery.delisted(_t(spark, root, "bronze_records"))

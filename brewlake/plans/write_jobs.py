@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brewlake.operators import delivery
 from brewlake.plans import backfill, merge, pipeline, replay, storage, upkeep
 from brewlake.plans.jobs import CLOCK
 from brewlake.plans.storage import Layout
@@ -100,6 +101,13 @@ def refresh_stale_gold(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.refresh_stale_gold(spark, read_table(spark, root, "bronze_records"), path, CLOCK)
 
 
+def brewery_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Breweries delivered per country in the 28 days up to each landing date, from stored summaries."""
+    path = job_root(spark, "delivery_summaries")
+    delivery.summarise_deliveries(read_table(spark, root, "bronze_records"), path)
+    return delivery.reach(spark, path)
+
+
 def scan_csv_ops(spark: SparkSession, root: str) -> DataFrame:
     """Check rows exported as one CSV file and read back typed."""
     path = job_root(spark, "csv_ops") + "/quality_results.csv"
