@@ -18,8 +18,6 @@ from brewlake.llm.text import BYTE_VALUES, Block, blocks, mix, power_tables
 from brewlake.session import job_root
 
 _PASS_BYTES = 1 << 18
-#: The picked strings are this many times shorter than a window.
-_SHORT = 4
 #: Windows compared by one task in the last round, on average.
 _WINDOWS_PER_TASK = 1_500_000
 
@@ -38,11 +36,11 @@ def _names(sums, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarr
     return mix((total[end] - total[start]) * first)
 
 
-def _window_runs(block: Block, length: int):
+def _window_runs(block: Block, length: int, short: int):
     """Runs of windows with the same picked string: text, first window (from the
     start of the block), number of windows, name of the picked string, name of the
     whole stretch."""
-    short, n = length // _SHORT, len(block.data)
+    n = len(block.data)
     if n < length:
         none = np.zeros(0, np.int64)
         return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
@@ -67,12 +65,12 @@ def _window_runs(block: Block, length: int):
     return doc[start], start, end - start, names[picked[start]], _names(sums, start, end - 1 + length)
 
 
-def _find_runs(length: int):
+def _find_runs(length: int, short: int):
     def find(batches):
         for batch in batches:
             rows = batch["row"].to_numpy()
             for block in blocks(batch["text"], _PASS_BYTES):
-                doc, start, windows, name, stretch = _window_runs(block, length)
+                doc, start, windows, name, stretch = _window_runs(block, length, short)
                 yield pa.record_batch({"row": rows[block.first + doc], "start": start - block.bounds[doc], "windows": windows,
                                        "name": name.view(np.int64), "stretch": stretch.view(np.int64)})
     return find
@@ -152,10 +150,12 @@ def _cutter(length: int, words: int):
     return cut.asNondeterministic()
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 400, words: int = 0, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, *, length: int = 400, words: int = 0, picked: int = 0, text: str = "text") -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts
     anywhere else, in the same text or another. All occurrences go, the first too. A
-    stretch of such bytes that has fewer than ``words`` words stays.
+    stretch of such bytes that has fewer than ``words`` words stays. ``picked`` is the
+    length of the strings compared first, half of ``length`` unless given: shorter ones
+    are fewer, but more of them repeat by chance. It does not change the result.
 
     Returns each row as struct ``row`` beside struct ``cut``: the ``kept`` bytes
     (which may end inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``.
@@ -173,7 +173,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, words: int = 0, text:
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole"))
     texts = numbered.select("row", F.col(f"whole.{text}").alias("text"))
     runs = texts.where(F.octet_length("text") >= length).mapInArrow(
-        _find_runs(length), "row long, start long, windows long, name long, stretch long")
+        _find_runs(length, picked or length // 2), "row long, start long, windows long, name long, stretch long")
     # First round: picked strings. A name with different stretches around it is mixed.
     names = stored(runs.groupBy("name").agg(
         F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1").select("name", "mixed"), "names")

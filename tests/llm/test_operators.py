@@ -51,7 +51,8 @@ def _words(text):
     return WORD.findall(_fold(text))
 
 
-def test_repeats_match_brute_force(docs):
+@pytest.mark.parametrize("picked", [0, 15])
+def test_repeats_match_brute_force(docs, picked):
     length, rows = 60, [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[p : p + length] for _, t in rows for p in range(len(t) - length + 1))
     want = Counter()
@@ -61,7 +62,7 @@ def test_repeats_match_brute_force(docs):
             if seen[text[p : p + length]] > 1:
                 cut[p : p + length] = True
         want[key, np.frombuffer(text, np.uint8)[~cut].tobytes(), int(cut.sum())] += 1
-    got = remove_repeats(docs, length=length).select("row.doc_id", "cut.kept", "cut.n_removed").collect()
+    got = remove_repeats(docs, length=length, picked=picked).select("row.doc_id", "cut.kept", "cut.n_removed").collect()
     assert Counter((r[0], bytes(r[1]), r[2]) for r in got) == want
     assert remove_repeats(docs.limit(0)).count() == 0
 
