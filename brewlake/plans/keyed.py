@@ -44,7 +44,7 @@ def replace_keys(
     batch = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
     writer.parquet(f"{path}/batch={batch}")
-    stored = spark.read.schema(schema).parquet(f"{path}/batch={batch}")
+    stored = spark.read.schema(schema).parquet(f"{path}/batch={batch}").select(*schema.names)  # partition columns come last
     owned = (stored if keys is None else keys).select(F.col(key).cast("string")).distinct()
     owners = owned.select(key, F.lit(batch).alias("batch"), F.lit(False).alias("whole"))
     if whole:
