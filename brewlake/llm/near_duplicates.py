@@ -9,9 +9,10 @@ their weighted Jaccard similarity, and a long text needs few hashes for each ele
 Texts that agree in all coordinates of a band share a bucket. No bucket is expanded
 into pairs: its members are compared with one hub, the member that most texts agree
 with, which is the original in a group of altered copies. Members that no chain of
-links joins to the hub then meet the whole bucket, block by block: a task counts the
-common elements of all texts of two blocks at once, as a product of matrices, and
-returns a link or less for each text. Every comparison is exact.
+links joins to the hub then meet all texts that share a bucket of this hub, block by
+block: a task counts the common elements of all texts of two blocks at once, as a
+product of matrices, and returns a link or less for each text. Two texts meet once for
+each hub, however many buckets they share. Every comparison is exact.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ _COORDINATES = BANDS * BAND_ROWS
 #: Darts for each text in the first throw: enough to fill nearly all coordinates.
 _DARTS = 6.5 * _COORDINATES
 #: Texts meet in blocks of about so many bytes; a text counts as a kilobyte more than it has.
-_BLOCK_BYTES = 1 << 19
+_BLOCK_BYTES = 1 << 21
 #: Columns of the matrices that common elements are counted with.
 _COLUMNS = 4096
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -181,19 +182,16 @@ def connected(links: DataFrame, store) -> DataFrame:
 
 
 def _meetings(members: DataFrame) -> DataFrame:
-    """Deal bucket ``members (band, row, size, waits)`` out to groups ``(band, i, j)``:
-    block i of those that wait meets block j of all. Of buckets with the same members
-    one is enough."""
+    """Deal ``members (hub, row, size, waits)`` out to groups ``(hub, i, j)``: block i of
+    those that wait meets block j of all that share a bucket with the hub."""
     blocks = lambda size: F.ceil(F.sum(size) / _BLOCK_BYTES)
-    buckets = members.groupBy("band").agg(
-        F.bit_xor(F.xxhash64("row")).alias("who"), F.count("*").alias("many"),
+    hubs = members.groupBy("hub").agg(
         blocks(F.when(F.col("waits"), F.col("size"))).alias("n_i"), blocks("size").alias("n_j")).where("n_i > 0")
-    buckets = buckets.groupBy("who", "many").agg(F.min(F.struct("band", "n_i", "n_j")).alias("bucket")).select("bucket.*")
-    dealt = members.join(buckets, "band")
+    dealt = members.join(hubs, "hub")
     block = lambda n: F.pmod(F.xxhash64("row"), F.col(n))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    return dealt.where("waits").select("band", "row", "waits", block("n_i").alias("i"), each("n_j").alias("j")).unionAll(
-        dealt.select("band", "row", F.lit(False).alias("waits"), each("n_i").alias("i"), block("n_j").alias("j")))
+    return dealt.where("waits").select("hub", "row", "waits", block("n_i").alias("i"), each("n_j").alias("j")).unionAll(
+        dealt.select("hub", "row", F.lit(False).alias("waits"), each("n_i").alias("i"), block("n_j").alias("j")))
 
 
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -224,20 +222,18 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     members = store(banded.join(shared, "band"))
     known = store(members.groupBy("row").agg(F.sum("n").alias("known")))
     needed = store(texts.join(known, "row").withColumn("size", F.octet_length("text") + 1000))
-    members = store(members.join(needed.select("row", "known", "size"), "row"))
-    hubs = store(members.groupBy("band").agg(F.max_by("row", F.struct("known", "row")).alias("hub")))
+    hubs = store(members.join(known, "row").groupBy("band").agg(F.max_by("row", F.struct("known", "row")).alias("hub")))
     pairs = store(members.select("band", "row", "n").join(hubs, "band").where("row != hub"))
     one, other = needed.select("row", F.col("text").alias("one")), needed.select(F.col("row").alias("hub"), F.col("text").alias("other"))
     judged = store(pairs.select("row", "hub").distinct().join(one, "row").join(other, "hub")
                    .select("row", "hub", (_similarity(words)("one", "other") >= similarity).alias("alike")))
     groups = connected(judged.where("alike").select(F.col("row").alias("a"), F.col("hub").alias("b")), store)
-    # Who is not in one group with the hub of a bucket of three or more waits for its other members.
+    # Who is not in one group with the hub of a bucket of three or more waits for the hub's other texts.
     of = lambda name: groups.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
     apart = F.coalesce("row_root", "row") != F.coalesce("hub_root", "hub")
-    waiting = (pairs.where("n > 2").join(of("row"), "row", "left").join(of("hub"), "hub", "left")
-               .where(apart).select("band", "row", F.lit(True).alias("waits")))
-    found = store(_meetings(store(members.where("n > 2").join(waiting, ["band", "row"], "left")))
-                  .join(needed.select("row", "text"), "row").groupBy("band", "i", "j")
+    met = (pairs.where("n > 2").select("row", "hub").distinct().join(of("row"), "row", "left").join(of("hub"), "hub", "left")
+           .join(needed.select("row", "size"), "row").select("hub", "row", "size", apart.alias("waits")))
+    found = store(_meetings(store(met)).join(needed.select("row", "text"), "row").groupBy("hub", "i", "j")
                   .applyInArrow(_meet(words, similarity), "a long, b long"))
     if not found.isEmpty():
         groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(found), store)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from brewlake.llm import perplexity
+from brewlake.llm import near_duplicates as near_duplicates_module, perplexity
 from brewlake.llm.decontaminate import contamination, remove_contaminated
 from brewlake.llm.language import UNKNOWN, language_column, train_languages
 from brewlake.llm.mixing import mix_sources
@@ -97,6 +97,19 @@ def test_near_duplicates_match_brute_force(request, monkeypatch, table, block_by
     assert keep_first(docs).columns == docs.columns and keep_first(docs.limit(0)).count() == 0
 
 
+def test_texts_of_a_family_do_not_meet_again_in_every_bucket(family, monkeypatch):
+    met, deal = [], near_duplicates_module._meetings
+
+    def counted(members):
+        dealt = deal(members)
+        met.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(near_duplicates_module, "_meetings", counted)
+    near_duplicates(family)
+    assert 0 < met[0] < 10 * family.count()
+
+
 def test_signatures_agree_as_weighted_jaccard():
     elements = np.arange(1, 301, dtype=np.uint64)
     one, other = np.ones(300), np.where(np.arange(300) < 100, 2.5, 0.5)
