@@ -150,18 +150,18 @@ def gold_run_diff(gold: DataFrame, events: DataFrame) -> DataFrame:
     stage_of = current_events(events).select("run_id", "stage")
     runs = gold.groupBy("run_id").agg(F.max("generated_at_utc").alias("_g")).join(stage_of, "run_id")
     w = Window.partitionBy("stage").orderBy("_g", "run_id")
-    chain = runs.select("stage", "run_id", F.lag("run_id").over(w).alias("previous_run_id")).where(
-        F.col("previous_run_id").isNotNull()
+    chain = runs.select("run_id", "stage", F.lag("run_id").over(w).alias("_before"), F.lead("run_id").over(w).alias("_after"))
+    # Dealt out by run before anything is summed: a stage's whole gold would not fit one task.
+    counts = gold.repartition("run_id").groupBy("run_id", *dims).agg(F.sum("brewery_count").cast("bigint").alias("_c"))
+    # A run's counts are the current ones of its own change and the previous ones of the next run's.
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("run_id"), F.col("_before").alias("previous_run_id"), none.alias("_prev"), F.col("_c").alias("_cur")),
+        F.struct(F.col("_after").alias("run_id"), F.col("run_id").alias("previous_run_id"), F.col("_c").alias("_prev"), none.alias("_cur")),
     )
-    counts = gold.groupBy("run_id", *dims).agg(F.sum("brewery_count").alias("_c"))
-    keys = ["stage", "run_id", "previous_run_id"]
-    cur = chain.join(counts, "run_id").select(
-        *keys, *dims, F.col("_c").alias("_cur"), F.lit(0).cast("bigint").alias("_prev")
-    )
-    prev = chain.join(counts.withColumnRenamed("run_id", "previous_run_id"), "previous_run_id").select(
-        *keys, *dims, F.lit(0).cast("bigint").alias("_cur"), F.col("_c").alias("_prev")
-    )
-    both = cur.unionByName(prev).groupBy(*keys, *dims).agg(
+    both = counts.join(chain.hint("merge"), "run_id").select("stage", *dims, F.inline(sides)).where(
+        F.col("run_id").isNotNull() & F.col("previous_run_id").isNotNull()
+    ).groupBy("stage", "run_id", "previous_run_id", *dims).agg(
         F.sum("_prev").cast("bigint").alias("previous_count"), F.sum("_cur").cast("bigint").alias("current_count")
     )
     return both.withColumn("delta", (F.col("current_count") - F.col("previous_count")).cast("bigint")).where(

@@ -3,12 +3,15 @@ worked out by hand over rows built here (payloads and events made up for the
 tests, including a rerun, a run without landed rows, unparseable times, a null
 stage and a brewery that moved between runs)."""
 
+import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from brewlake.operators.gold import location_grains
 from brewlake.operators.ops import run_latency_by_stage
+from brewlake.operators.serving import gold_run_diff
 from brewlake.plans.merge import current_silver
 from brewlake.sources.tables import BRONZE, EXECUTION_EVENTS
 
@@ -76,3 +79,21 @@ def test_location_grains_count_current_rows_only(spark):
         ("country_state", "B", "y", 2),
         ("country_state", "B", "unknown", 1),
     }
+
+
+def test_changes_of_one_stage_are_spread_over_tasks(spark):
+    runs = [f"r{k:02d}" for k in range(40)]
+    gold = spark.createDataFrame(
+        [("micro", "US", "Ohio", k, r, dt.datetime(2024, 3, 1) + dt.timedelta(days=k)) for k, r in enumerate(runs)]
+        + [(None, "US", "Ohio", 5, "r07", dt.datetime(2024, 3, 8))],
+        "brewery_type string, country string, state_province string, brewery_count long, run_id string, generated_at_utc timestamp",
+    )
+    events = spark.createDataFrame([_event("s", r, "2024-03-01T00:00:00Z") for r in runs], EXECUTION_EVENTS)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = gold_run_diff(gold, events).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {(r, p, "micro", k, k + 1) for k, (p, r) in enumerate(zip(runs, runs[1:]))} | {("r07", "r06", None, 0, 5), ("r08", "r07", None, 5, 0)}
+    assert {(r.run_id, r.previous_run_id, r.brewery_type, r.previous_count, r.current_count) for r in rows} == want
+    assert len(rows) == len(want) and len({r.task for r in rows}) > 1
