@@ -154,8 +154,7 @@ def run_batch(
         timestamp_literal(settings.clock).alias("event_timestamp_utc"),
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in PROVENANCE.fields],
     )
-    # One row per run: keep it for the write and the summary, so the summary
-    # needs no listing of the ops folder, whose run folders grow with history.
+    # One row per run: keep it for the write and the summary.
     events = events.persist(StorageLevel.MEMORY_AND_DISK)
     storage.write_ops(events, layout.events)
 

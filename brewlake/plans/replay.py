@@ -101,14 +101,14 @@ def replay_ops(
     checkpoint_root(spark)
     stats = per_run_key_stats(bronze, contract).persist(StorageLevel.MEMORY_AND_DISK)
     silver = silver_table(bronze, contract).persist(StorageLevel.MEMORY_AND_DISK)
-    gold = gold_counts(silver, clock, contract)
+    gold = gold_counts(silver, clock, contract).persist(StorageLevel.MEMORY_AND_DISK)
     storage.write_ops(quality_rows(stats, gold, clock, contract), layout.quality)
 
     out = run_events(stats, silver, gold, events, stage, clock, ok_details, fail_details, contract)
     # One row per run, written and returned; checkpointed so the result needs
-    # neither a recomputation nor a listing of the ops folder.
+    # no recomputation.
     out = out.checkpoint()
     storage.write_ops(out, layout.events)
-    stats.unpersist()
-    silver.unpersist()
+    for cached in (stats, silver, gold):
+        cached.unpersist()
     return out.select(*storage.EVENT_COLUMNS)

@@ -16,7 +16,7 @@ from brewlake.operators.ops import current_events
 from brewlake.operators.quality import per_run_key_stats, quality_gate_verdict, quality_rows
 from brewlake.operators.silver import silver_table
 from brewlake.plans import storage
-from brewlake.plans.keyed import read_keyed, replace_keys, try_read
+from brewlake.plans.keyed import read_keyed, replace_keys
 from brewlake.plans.pipeline import FAIL_DETAILS, OK_DETAILS
 from brewlake.plans.replay import run_events
 from brewlake.plans.storage import Layout
@@ -95,8 +95,8 @@ def resume_unfinished_runs(
     checkpoint_root(spark)
     have = lambda old, new: old if new is None else old.select("run_id").unionByName(new.select("run_id"))
     golden = have(gold, read_keyed(spark, added.gold, "run_id", contract.gold_schema()))
-    checked = have(quality, try_read(spark, added.quality, storage.QUALITY_SCHEMA))
-    ended = have(current_events(events).where(F.col("records_out").isNotNull()), try_read(spark, added.events, storage.EVENT_SCHEMA))
+    checked = have(quality, read_keyed(spark, added.quality, "run_id", storage.QUALITY_SCHEMA))
+    ended = have(current_events(events).where(F.col("records_out").isNotNull()), read_keyed(spark, added.events, "run_id", storage.EVENT_SCHEMA))
     runs = bronze.select("run_id").distinct()
     for part, table in (("gold", golden), ("checks", checked), ("event", ended)):
         runs = runs.join(table.select("run_id", F.lit(True).alias(f"has_{part}")).distinct(), "run_id", "left")

@@ -1,6 +1,7 @@
 """Runs on one root keep to themselves, and replaced keys change at once.  Page
 bodies are made up for the tests."""
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import types as T
@@ -42,6 +43,16 @@ def test_api_runs_on_one_root_all_stay(spark, scratch):
     assert not served.from_fallback and (served.gold.count(), served.quality.count(), served.events.count()) == (3, 9, 3)
 
 
+def test_run_history_needs_no_folder_for_each_run(spark, scratch):
+    path = scratch + "/events"
+    event = lambda runs, n: spark.createDataFrame([(r, n) for r in runs], "run_id string, records_in long")
+    storage.write_ops(event([f"r{k}" for k in range(200)], 1), path)
+    storage.write_ops(event(["r3", "new"], 2), path)
+    assert sum(len(folders) for _, folders, _ in os.walk(path)) < 10
+    got = {r.run_id: r.records_in for r in storage.read_events(spark, path).collect()}
+    assert got == {f"r{k}": 1 for k in range(200)} | {"r3": 2, "new": 2}
+
+
 def test_keys_are_replaced_one_by_one(spark, scratch):
     path = scratch + "/table"
     write = lambda rows, **options: replace_keys(spark.createDataFrame(rows, SCHEMA), path, "key", SCHEMA, **options)
