@@ -30,7 +30,7 @@ _COORDINATES = BANDS * BAND_ROWS
 #: Darts for each text in the first throw: enough to fill nearly all coordinates.
 _DARTS = 6.5 * _COORDINATES
 #: Texts meet in blocks of about so many bytes; a text counts as a kilobyte more than it has.
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 #: Columns of the matrices that common elements are counted with.
 _COLUMNS = 4096
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
