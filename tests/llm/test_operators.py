@@ -166,6 +166,57 @@ def test_every_language_has_scores_of_its_own(spark):
     assert len(scored) == 12 and max(r.score for r in scored) - min(r.score for r in scored) < 20
 
 
+@pytest.mark.parametrize("part_tokens", [1 << 20, 500])
+def test_order_of_tokens_counts(spark, monkeypatch, part_tokens):
+    monkeypatch.setattr(perplexity, "PART_TOKENS", part_tokens)  # in one part, and in several with spread tokens
+    rnd = random.Random(9)
+    follows = {w: rnd.sample(range(60), 3) for w in range(60)}
+
+    def text():
+        said = [rnd.randrange(60)]
+        while len(said) < 60:
+            said.append(rnd.choice(follows[said[-1]]))
+        return [f"w{w}" for w in said]
+
+    texts = [text() for _ in range(120)]
+    texts += [rnd.sample(t, len(t)) for t in texts[100:]]
+    data = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_texts(data, F.col("doc_id") < 100).collect()}
+    assert all(score[k] > score[k + 20] + 10 for k in range(100, 120))
+
+
+def test_bits_after_tokens_are_counted_exactly():
+    rnd = np.random.default_rng(5)
+    counts = rnd.integers(2, 50, (40, 2)).astype(float)
+    symbols, _ = perplexity.make_symbols(counts, np.array([3.0, 4.0]))
+    n = 3000
+    last, symbol = np.sort(rnd.integers(0, 5, n)).astype(np.uint32), rnd.integers(0, 41, n)
+    symbol = symbol[np.lexsort((symbol, last))]
+    group, held = rnd.integers(0, 2, n), rnd.integers(0, 4, n)
+    code = [f"{c:048b}"[:size] for c, size in zip(symbols.code.tolist(), symbols.size.tolist())]
+    assert not any(a != b and b.startswith(a) for a in code for b in code)
+    want = Counter()
+    for s in range(41):
+        for k in range(len(code[s]) + 1):
+            want["all", code[s][:k]] += symbols.counts[s, 2]
+            for g in (0, 1):
+                want[g, code[s][:k]] += symbols.counts[s, g]
+    for a, g, s, times in zip(*(x.tolist() for x in (last, group, symbol, held))):
+        for k in range(len(code[s]) + 1):
+            want["last", a, code[s][:k]] += times
+            want["both", a, g, code[s][:k]] += times
+    scored = Counter()
+    for depth, (at, seen, bit) in enumerate(perplexity._bits_after(symbols, last, symbol, group, held)):
+        for i, k in enumerate(at.tolist()):
+            own, scored[k] = code[symbol[k]], scored[k] + 1
+            assert own[depth] == str(bit[i])
+            for value in (0, 1):
+                node = own[:depth] + str(value)
+                assert seen[value, :, i].tolist() == [want["all", node], want[int(group[k]), node], want["last", int(last[k]), node],
+                                                      want["both", int(last[k]), int(group[k]), node]]
+    assert all(scored[k] == len(code[symbol[k]]) for k in range(n))
+
+
 def test_bits_after_word_beginnings_are_counted_exactly_over_ranges():
     rnd = random.Random(7)
     count = {"".join(rnd.choice("abé") for _ in range(rnd.randrange(9))).encode(): rnd.randrange(4) for _ in range(900)}
