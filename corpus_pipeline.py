@@ -11,7 +11,7 @@ from brewlake.llm.decontaminate import remove_contaminated
 from brewlake.llm.language import UNKNOWN, language_column, train_languages
 from brewlake.llm.mixing import CORPUS_WEIGHTS, corpus_levels, mix_sources
 from brewlake.llm.near_duplicates import keep_first
-from brewlake.llm.repeats import remove_repeats
+from brewlake.llm.repeats import file_place, remove_repeats
 from brewlake.session import job_root
 
 #: Bytes of the shortest passages that are looked for; 50 words seldom take fewer.
@@ -37,7 +37,7 @@ def without_repeats(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     nothing is left. Null and empty texts stay; repeated rows are copies of each other.
     What a cut leaves of a split character goes too, as do replacement characters
     (U+FFFD) of texts that are cut."""
-    found = remove_repeats(docs, length=PASSAGE_BYTES, words=51, picked=PASSAGE_BYTES // 4)
+    found = remove_repeats(docs, length=PASSAGE_BYTES, words=51, picked=PASSAGE_BYTES // 4, place=file_place(docs))
     kept = F.when(F.col("cut.n_removed") == 0, F.col("row.text")).otherwise(
         F.replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), F.lit("\ufffd"), F.lit("")))
     whole = F.col("row").withField("text", kept).withField("n_chars", F.length(kept).cast("long"))

@@ -17,7 +17,7 @@ from brewlake.llm.mixing import mix_sources
 from brewlake.llm.near_duplicates import dart_signatures, keep_first, near_duplicates
 from brewlake.llm.perplexity import score_texts
 from brewlake.llm.quality import quality_column, train_quality
-from brewlake.llm.repeats import remove_repeats
+from brewlake.llm.repeats import file_place, remove_repeats
 from brewlake.llm.top_scores import top_scores
 from brewlake.llm.urls import Rule, judge_urls
 
@@ -67,6 +67,22 @@ def test_repeats_match_brute_force(docs, picked):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("by_file", [True, False])
+def test_repeats_are_cut_from_their_own_texts_when_files_are_split_anew(spark, docs, by_file):
+    """As when a cluster gains or loses cores between two reads of the stored table."""
+    def cut():
+        return remove_repeats(docs, length=60, place=file_place(docs) if by_file else None).select("row.doc_id", "cut.kept", "cut.n_removed")
+
+    rows = lambda found: Counter((r[0], bytes(r[1]), r[2]) for r in found.collect())
+    want, later, parts = rows(cut()), cut(), docs.rdd.getNumPartitions()
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(*docs.inputFiles()).rdd.getNumPartitions() < parts
+        assert rows(later) == want
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 @pytest.fixture(scope="module")
 def family(spark):
     """One text, altered more and more: many of its copies are alike to others but not to the text itself."""
